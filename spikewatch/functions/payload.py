@@ -14,12 +14,17 @@ from __future__ import annotations
 
 import ast
 import json
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Ship this module's code with the UDFs, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 NORMALIZED = T.StructType(
     [
         T.StructField("accepted", T.BooleanType()),

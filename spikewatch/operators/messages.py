@@ -15,7 +15,8 @@ from spikewatch.operators.baselines import pick_one_per_key
 
 def iso_utc(ts: Column) -> Column:
     """Timestamp to ISO-8601 text in UTC, e.g. ``2026-11-29T00:15:00.000Z``."""
-    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss.SSS") + F.lit("Z")
+    wall_clock = F.to_utc_timestamp(ts, F.current_timezone())
+    return F.concat(F.date_format(wall_clock, "yyyy-MM-dd'T'HH:mm:ss.SSS"), F.lit("Z"))
 
 
 def parse_iso(text: Column) -> Column:
@@ -63,8 +64,8 @@ def _json_object(value: Column) -> Column:
 
 def _decoded(messages: DataFrame, topic: str | None) -> DataFrame:
     rows = messages if topic is None else messages.where(F.col("topic") == topic)
-    text = F.decode(F.col("value"), "UTF-8") if dict(messages.dtypes).get("value") == "binary" else F.col("value")
-    key = F.decode(F.col("key"), "UTF-8") if dict(messages.dtypes).get("key") == "binary" else F.col("key")
+    text = F.make_valid_utf8(F.col("value").cast("string"))
+    key = F.make_valid_utf8(F.col("key").cast("string"))
     return rows.where(F.col("key").isNotNull() & F.col("value").isNotNull()).select(
         "*", key.alias("_word"), text.alias("_text")
     ).where(_json_object(F.col("_text")))
@@ -137,17 +138,38 @@ def interval_join_stats(
     """Left join of window counts to word stats whose ``latest_endtime`` lies in
     ``[window_end - lookback, window_end]`` for the same word.
 
-    On streams both sides need watermarks; the equality on the word lets Spark shuffle
-    both sides by word and apply the time range inside each partition.
+    A word's windows and stats are not paired wholesale: stats are keyed by the
+    ``lookback``-long time bucket of their end time, and each window looks only in the two
+    buckets its range can touch, so the join is an equi-join on (word, bucket) and each
+    window meets only the stats near it. Windows with no match appear once with nulls.
     """
+    span = lookback_minutes * 60
     right = stats.select(
-        F.col("word").alias("_sword"), "latest_endtime", "avg_mentions", "std_mentions"
+        F.col("word").alias("_sword"),
+        F.floor(F.unix_seconds("latest_endtime") / F.lit(span)).alias("_bucket"),
+        "latest_endtime",
+        "avg_mentions",
+        "std_mentions",
+    )
+    end_bucket = F.floor(F.unix_seconds("window_end") / F.lit(span))
+    left = counts.select(
+        "word", "window_start", "window_end", "mentions",
+        F.explode(F.array(end_bucket - 1, end_bucket)).alias("_bucket"),
     )
     cond = (
         (F.col("word") == F.col("_sword"))
+        & (left["_bucket"] == right["_bucket"])
         & (F.col("latest_endtime") >= F.col("window_end") - F.expr(f"INTERVAL {lookback_minutes} MINUTES"))
         & (F.col("latest_endtime") <= F.col("window_end"))
     )
-    return counts.join(right, cond, "left").select(
-        "word", "window_start", "window_end", "mentions", "latest_endtime", "avg_mentions", "std_mentions"
+    columns = ["word", "window_start", "window_end", "mentions", "latest_endtime", "avg_mentions", "std_mentions"]
+    matched = left.join(right, cond, "inner").select(*columns)
+    unmatched = counts.join(matched.select("word", "window_start"), ["word", "window_start"], "left_anti")
+    return matched.unionByName(
+        unmatched.select(
+            "word", "window_start", "window_end", "mentions",
+            F.lit(None).cast("timestamp").alias("latest_endtime"),
+            F.lit(None).cast("double").alias("avg_mentions"),
+            F.lit(None).cast("double").alias("std_mentions"),
+        )
     )

@@ -101,4 +101,4 @@ def write_kafka(df: DataFrame, bootstrap_servers: str, topic: str) -> None:
 
 def decode_text(col: str) -> F.Column:
     """Binary to text as UTF-8; invalid sequences become U+FFFD; null stays null."""
-    return F.decode(F.col(col), "UTF-8")
+    return F.make_valid_utf8(F.col(col).cast("string"))
