@@ -88,6 +88,17 @@ def stream_log_copy(
     return reader.parquet(path).select(*LOG_COLUMNS)
 
 
+def stream_log_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The table ``<folder>/<name>.parquet`` as a stream: the whole log in one slice,
+    and any later files of the same name pattern as new slices."""
+    return (
+        spark.readStream.schema(LOG_SCHEMA)
+        .option("pathGlobFilter", f"{name}.parquet")
+        .parquet(folder)
+        .select(*LOG_COLUMNS)
+    )
+
+
 def write_kafka(df: DataFrame, bootstrap_servers: str, topic: str) -> None:
     """Write ``key``/``value`` rows to a topic in one batch."""
     (
