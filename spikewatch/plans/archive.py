@@ -12,6 +12,7 @@ from spikewatch.functions.timekeys import epoch_date
 from spikewatch.operators import baselines as B
 from spikewatch.operators import engagement as E
 from spikewatch.operators import mentions as M
+from spikewatch.operators import spikes as S
 from spikewatch.operators import posts as P
 from spikewatch.operators.ranking import global_rank
 from spikewatch.sources.tables import read_table
@@ -396,3 +397,15 @@ SELECT date, word, est_mentions FROM (
   FROM ({DAILY_MENTIONS_SQL})
 ) WHERE r <= 100
 """
+
+
+def spike_slice(posts: DataFrame) -> DataFrame:
+    """The whole batch spike detection over any posts (a ``value`` post column):
+    tokens, daily counts, rolling baselines, the latest baseline per word, and every
+    15-minute window scored against it."""
+    tokens = P.post_tokens(posts)
+    baselines = B.latest_per_word(B.rolling_baselines(M.daily_mentions(tokens)))
+    counts = M.window_mentions(tokens, with_date_parts=False)
+    return S.score_windows(counts, baselines).select(
+        "word", "window_start", "window_end", "mentions", "avg_mentions", "std_mentions", "is_outlier"
+    )
