@@ -206,3 +206,64 @@ def relational_store_sync(
         run_id = f"sync-{lo:%Y%m%d}-{hi:%Y%m%d}"
     sync_daily_counts(spark, store, daily, run_id)
     return store.read(spark).select("date", "word", "total_mentions", "load_id")
+
+
+# Reference SQL (DuckDB dialect) over the same tables.
+
+# Stored daily counts cleaned of replays: largest count per load, summed over loads.
+CLEAN_STORED_COUNTS_SQL = """
+SELECT date, word, sum(m) AS mentions FROM (
+  SELECT date, word, load_id, max(total_mentions) AS m FROM word_day_counts
+  WHERE date IS NOT NULL AND word IS NOT NULL AND total_mentions IS NOT NULL
+  GROUP BY date, word, load_id
+) GROUP BY date, word
+"""
+
+# Rolling baselines over the cleaned stored counts.
+BASELINE_REFRESH_SQL = f"""
+SELECT date, word,
+       avg(mentions) OVER w / 96.0 AS avg_mentions,
+       coalesce(stddev_samp(mentions) OVER w / 96.0, 0.0) AS std_mentions
+FROM ({CLEAN_STORED_COUNTS_SQL})
+WINDOW w AS (PARTITION BY word ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+"""
+
+# Stored counts with archive dates replaced by archive counts, then rolling baselines.
+BASELINE_BACKFILL_SQL = f"""
+WITH a AS ({A.DAILY_MENTIONS_SQL}),
+s AS ({CLEAN_STORED_COUNTS_SQL}),
+m AS (
+  SELECT date, word, mentions FROM s WHERE date NOT IN (SELECT DISTINCT date FROM a)
+  UNION ALL SELECT date, word, mentions FROM a
+)
+SELECT date, word,
+       avg(mentions) OVER w / 96.0 AS avg_mentions,
+       coalesce(stddev_samp(mentions) OVER w / 96.0, 0.0) AS std_mentions
+FROM m
+WINDOW w AS (PARTITION BY word ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+"""
+
+# The store after adding archive counts for every archived date it lacks.
+RELATIONAL_STORE_SYNC_SQL = f"""
+WITH a AS ({A.DAILY_MENTIONS_SQL}),
+r AS (
+  SELECT 'sync-' || strftime(min(DATE '1970-01-01' + CAST(floor(floor(value.time_stamp) / 86400) AS INTEGER)), '%Y%m%d')
+         || '-' || strftime(max(DATE '1970-01-01' + CAST(floor(floor(value.time_stamp) / 86400) AS INTEGER)), '%Y%m%d') AS run_id
+  FROM post_archive
+)
+SELECT date, word, total_mentions, load_id FROM word_day_counts
+UNION ALL
+SELECT date, word, CAST(mentions AS INTEGER), (SELECT run_id FROM r)
+FROM a WHERE date NOT IN (SELECT DISTINCT date FROM word_day_counts WHERE date IS NOT NULL)
+"""
+
+# Flat posts of the last archived event day.
+DAILY_POST_ANALYTICS_SQL = f"""
+WITH f AS ({A.POST_FLATTEN_SQL})
+SELECT * FROM f WHERE date = (SELECT max(date) FROM f)
+"""
+
+# Flat posts of every archived event day.
+DAILY_BACKFILL_SQL = f"""
+SELECT * FROM ({A.POST_FLATTEN_SQL}) WHERE date IS NOT NULL
+"""
