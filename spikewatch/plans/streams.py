@@ -12,7 +12,10 @@ from spikewatch.operators import baselines as B
 from spikewatch.session import scratch_folder
 from spikewatch.sources.log import stream_log_table
 from spikewatch.sources.tables import read_table
+from spikewatch.operators import messages as G
 from spikewatch.streaming import detector as D
+from spikewatch.streaming.all_stream import read_final_counts, read_joined, start_counter, start_joiner
+from spikewatch.streaming.topics import FolderTopic, start_publisher
 
 
 def stored_baseline_loader(folder: str):
@@ -70,3 +73,29 @@ def keyword_alert_stream(spark: SparkSession, folder: str) -> DataFrame:
     flags, as the stream last reported them."""
     paths = run_detector(spark, folder, scratch_folder(spark, "keyword-alerts"), with_alerts=True)
     return D.final_alerts(spark, paths["alerts"])
+
+
+def window_counts_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish running 15-minute word counts with ids as keyed JSON messages, in update
+    mode with a checkpoint; returns the last message per word and window, decoded."""
+    run = scratch_folder(spark, "publish")
+    topic = FolderTopic(f"{run}/word_counts", "word_counts")
+    counts = D.window_counts_stream(stream_log_table(spark, folder, "post_log"), with_ids=True)
+    start_publisher(G.encode_counts(counts), topic, f"{run}/checkpoints/publish", available_now=True).awaitTermination()
+    return read_final_counts(spark, topic)
+
+
+def all_stream_detector(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and word statistics through two topics, joined by a stream-stream interval
+    join (stats ending within 30 minutes before each window's end)."""
+    run = scratch_folder(spark, "all-stream")
+    counts_topic = FolderTopic(f"{run}/word_counts", "word_counts")
+    stats_topic = FolderTopic(f"{run}/word_stats", "word_stats")
+    start_counter(
+        stream_log_table(spark, folder, "post_log"), counts_topic, stats_topic, f"{run}/checkpoints/counter",
+        available_now=True,
+    ).awaitTermination()
+    start_joiner(
+        spark, counts_topic, stats_topic, f"{run}/joined", f"{run}/checkpoints/joiner", available_now=True
+    ).awaitTermination()
+    return read_joined(spark, f"{run}/joined")
