@@ -52,9 +52,11 @@ def start_late_audit(
     """Count, per micro-batch and window, the token rows whose window the watermark had
     already closed when they arrived.
 
-    The watermark is the largest event time seen in earlier micro-batches minus the
-    delay; the largest event time of each batch is kept in a one-row-per-batch table
-    beside the output, so the audit itself is stateless and survives restarts.
+    Spark filters late rows with the watermark the previous micro-batch used, which is
+    the largest event time seen up to two micro-batches back minus the delay; the audit
+    applies the same rule. The largest event time of each batch is kept in a
+    one-row-per-batch table beside the output, so the audit itself is stateless and
+    survives restarts.
     """
     posts = P.parse_posts(P.read_payloads(log_stream, settings.max_payload_bytes), POST_TOKENS_SCHEMA)
     tokens = P.post_tokens(posts).where(F.col("post_id").isNotNull() & F.col("event_time").isNotNull())
@@ -64,7 +66,7 @@ def start_late_audit(
         spark = batch.sparkSession
         batch.persist()
         try:
-            earlier = read_batches(spark, progress).where(F.col("batch_id") < batch_id)
+            earlier = read_batches(spark, progress).where(F.col("batch_id") < batch_id - 1)
             seen = earlier.agg(F.max("max_event_time").alias("m")).first()["m"]
         except Exception as exc:
             if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
