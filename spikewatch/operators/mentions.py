@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spikewatch.functions.timekeys import date_parts, windows_per_day
+from spikewatch.functions.timekeys import date_parts, utc_date, windows_per_day
 
 
 def daily_mentions(tokens: DataFrame) -> DataFrame:
@@ -58,6 +58,18 @@ def window_mentions(
     return counted.select(*columns)
 
 
+def daily_from_windows(window_counts: DataFrame) -> DataFrame:
+    """``date, word, mentions`` summed from window counts.
+
+    Windows divide a day, so every window lies inside one UTC date and the sum equals
+    :func:`daily_mentions` over the same token rows; summing the (much smaller) window
+    counts avoids aggregating the token rows a second time.
+    """
+    return window_counts.groupBy(utc_date(F.col("window_start")).alias("date"), "word").agg(
+        F.sum("mentions").alias("mentions")
+    )
+
+
 def keyword_series(
     counts: DataFrame,
     subscriptions: DataFrame,

@@ -33,13 +33,23 @@ FLAT_POST_COLUMNS = [
 ]
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a batch DataFrame over the cluster's cores when it arrives in fewer
+    partitions (a log copy in one file, say), so per-row Python work runs in parallel.
+    Inputs that already have enough partitions, and streams, are left as they are."""
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_payloads(log: DataFrame, max_bytes: int | None = None) -> DataFrame:
     """Add ``accepted``, ``json`` and ``error`` for each message of a log.
 
     Bodies are read without evaluation (see :mod:`spikewatch.functions.payload`).
     """
     return (
-        log.withColumn("_payload", normalize_payload(F.col("value"), max_bytes))
+        spread(log).withColumn("_payload", normalize_payload(F.col("value"), max_bytes))
         .withColumn("accepted", F.col("_payload.accepted"))
         .withColumn("json", F.col("_payload.json"))
         .withColumn("error", F.col("_payload.error"))

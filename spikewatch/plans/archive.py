@@ -403,9 +403,8 @@ def spike_slice(posts: DataFrame) -> DataFrame:
     """The whole batch spike detection over any posts (a ``value`` post column):
     tokens, daily counts, rolling baselines, the latest baseline per word, and every
     15-minute window scored against it."""
-    tokens = P.post_tokens(posts)
-    baselines = B.latest_per_word(B.rolling_baselines(M.daily_mentions(tokens)))
-    counts = M.window_mentions(tokens, with_date_parts=False)
+    counts = M.window_mentions(P.post_tokens(posts), with_date_parts=False)
+    baselines = B.latest_per_word(B.rolling_baselines(M.daily_from_windows(counts)))
     return S.score_windows(counts, baselines).select(
         "word", "window_start", "window_end", "mentions", "avg_mentions", "std_mentions", "is_outlier"
     )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from spikewatch.functions.schema import POST_TOKENS_SCHEMA
 from spikewatch.functions.timekeys import minute_of_day, utc_date
 from spikewatch.operators import baselines as B
+from spikewatch.operators.forecast import fit_trend_season, forecast_windows
 from spikewatch.operators import mentions as M
 from spikewatch.operators import messages as G
 from spikewatch.operators import posts as P
@@ -236,7 +237,8 @@ def spike_backtest(spark: SparkSession, folder: str) -> DataFrame:
     tokens = A.post_tokens(spark, folder).where(
         F.col("post_id").isNotNull() & F.col("event_time").isNotNull()
     )
-    rolling = B.rolling_baselines(M.daily_mentions(tokens))
+    counts = M.window_mentions(tokens, with_date_parts=False).withColumn("date", utc_date("window_start"))
+    rolling = B.rolling_baselines(M.daily_from_windows(counts))
     w = Window.partitionBy("word").orderBy("date")
     previous = rolling.select(
         "word",
@@ -244,5 +246,46 @@ def spike_backtest(spark: SparkSession, folder: str) -> DataFrame:
         F.lag("avg_mentions").over(w).alias("avg_mentions"),
         F.lag("std_mentions").over(w).alias("std_mentions"),
     )
-    counts = M.window_mentions(tokens, with_date_parts=False).withColumn("date", utc_date("window_start"))
     return S.score_windows(counts, previous, keys=("word", "date")).select(*SCORED_COLUMNS)
+
+
+def post_log_parse(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted log messages parsed against the post schema, by partition and offset."""
+    return accepted_posts(spark, folder)
+
+
+def seasonal_trend_spike_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit per-word trend and time-of-day seasonality on the archive, forecast every
+    15-minute window of the log, and flag windows far above their forecast."""
+    tokens = A.post_tokens(spark, folder).where(F.col("post_id").isNotNull() & F.col("event_time").isNotNull())
+    span = tokens.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
+    counts = M.window_mentions(log_tokens(spark, folder), with_date_parts=False)
+    if span["lo"] is None:
+        return counts.select(
+            *WINDOW_COLUMNS,
+            F.lit(0.0).alias("expected_mentions"),
+            F.lit(0.0).alias("expected_std"),
+            F.lit(0).alias("is_outlier"),
+        )
+    days = (span["hi"] - span["lo"]).days + 1
+    trend, season = fit_trend_season(tokens, span["lo"], days)
+    return forecast_windows(counts.select(*WINDOW_COLUMNS), trend, season, span["lo"])
+
+
+# Reference SQL (DuckDB dialect): each archived day's windows scored against the latest
+# rolling baseline dated strictly before that day (an as-of join).
+SPIKE_BACKTEST_SQL = f"""
+WITH t AS (SELECT * FROM ({A.POST_TOKENS_SQL}) WHERE post_id IS NOT NULL AND event_time IS NOT NULL),
+b AS ({A.ROLLING_BASELINE_SQL}),
+c AS (
+  SELECT word, time_bucket(INTERVAL 15 MINUTES, event_time) AS window_start, CAST(count(*) AS BIGINT) AS mentions
+  FROM t GROUP BY 1, 2
+),
+s AS (
+  SELECT c.word, c.window_start, c.window_start + INTERVAL 15 MINUTES AS window_end, c.mentions,
+         coalesce(b.avg_mentions, 0.0) AS avg_mentions, coalesce(b.std_mentions, 0.0) AS std_mentions
+  FROM c ASOF LEFT JOIN b ON c.word = b.word AND CAST(c.window_start AS DATE) > b.date
+)
+SELECT *, CASE WHEN mentions >= avg_mentions + 2.5 * std_mentions AND avg_mentions >= 1 THEN 1 ELSE 0 END AS is_outlier
+FROM s
+"""

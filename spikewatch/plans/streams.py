@@ -99,3 +99,14 @@ def all_stream_detector(spark: SparkSession, folder: str) -> DataFrame:
         spark, counts_topic, stats_topic, f"{run}/joined", f"{run}/checkpoints/joiner", available_now=True
     ).awaitTermination()
     return read_joined(spark, f"{run}/joined")
+
+
+def archive_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive every accepted post of the log by event date through the streaming
+    writer; returns what it wrote (``ingest_date``, ``value``, event ``date``)."""
+    run = scratch_folder(spark, "archive")
+    source = stream_log_table(spark, folder, "post_log")
+    D.start_archive(
+        source, f"{run}/archive", f"{run}/rejects", f"{run}/checkpoints/archive", available_now=True
+    ).awaitTermination()
+    return spark.read.parquet(f"{run}/archive").select("ingest_date", "value", "date")

@@ -32,3 +32,11 @@ CASES = [
 def test_matches_reference_sql(spark, request, which, name, sql):
     folder = request.getfixturevalue(which)
     assert_same_rows(getattr(A, name)(spark, folder), folder, sql)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_backtest_matches_as_of_join(spark, request, which):
+    from spikewatch.plans import live_log as L
+
+    folder = request.getfixturevalue(which)
+    assert_same_rows(L.spike_backtest(spark, folder), folder, L.SPIKE_BACKTEST_SQL)
