@@ -9,16 +9,20 @@ from spikewatch.functions.timekeys import epoch_date
 from spikewatch.operators.posts import engagement
 
 
-def daily_engagement(flat: DataFrame, key: str, out_key: str | None = None) -> DataFrame:
-    """``date, <key>, total_engagement`` from flat posts with a date.
-
-    Null keys form their own group; null engagements are skipped and an all-null group
-    totals null. Sums combine map-side, so a hot key costs no more than a cold one.
+def daily_engagement(
+    flat: DataFrame, key: str, out_key: str | None = None, skip_undated: bool = True
+) -> DataFrame:
+    """``date, <key>, total_engagement`` from flat posts.
+
+    Posts without a date are skipped unless ``skip_undated`` is false, when they form
+    a null-date group. Null keys form their own group; null engagements are skipped and
+    an all-null group totals null. Sums combine map-side, so a hot key costs no more
+    than a cold one.
     """
     out_key = out_key or key
+    rows = flat.where(F.col("date").isNotNull()) if skip_undated else flat
     return (
-        flat.where(F.col("date").isNotNull())
-        .groupBy("date", F.col(key).alias(out_key))
+        rows.groupBy("date", F.col(key).alias(out_key))
         .agg(F.sum("engagement_count").cast("bigint").alias("total_engagement"))
     )
 
