@@ -91,4 +91,7 @@ def normalize_payload(body: Column | str, max_bytes: int | None = None) -> Colum
     def _normalize(bodies: pd.Series) -> pd.DataFrame:
         return _normalize_series(bodies, max_bytes)
 
-    return _normalize(F.col(body) if isinstance(body, str) else body)
+    # Declared non-deterministic only so that the optimizer evaluates it exactly once per
+    # row: a deterministic UDF may be copied into pushed-down filters and run twice.
+    once = _normalize.asNondeterministic()
+    return once(F.col(body) if isinstance(body, str) else body)

@@ -57,4 +57,5 @@ def normalized_tokens(text: Column | str) -> Column:
     def _tokens(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: None if t is None else normalize_caption(t))
 
-    return F.array_distinct(_tokens(_col(text)))
+    # Non-deterministic only to keep the optimizer from evaluating it more than once.
+    return F.array_distinct(_tokens.asNondeterministic()(_col(text)))
