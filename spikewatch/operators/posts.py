@@ -39,8 +39,13 @@ def spread(df: DataFrame) -> DataFrame:
     Inputs that already have enough partitions, and streams, are left as they are."""
     if df.isStreaming:
         return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the input's partitioning.
+        return df
+    return df.repartition(cores) if partitions < cores else df
 
 
 def read_payloads(log: DataFrame, max_bytes: int | None = None) -> DataFrame:
