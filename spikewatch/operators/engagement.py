@@ -59,3 +59,12 @@ def top_per_day(rollup: DataFrame, key: str, k: int = 10) -> DataFrame:
     rows = rollup.where(F.col(key).isNotNull() & F.col("total_engagement").isNotNull())
     w = Window.partitionBy("date").orderBy(F.col("total_engagement").desc())
     return rows.withColumn("rank", F.rank().over(w)).where(F.col("rank") <= k)
+
+
+def leaderboard(rollup: DataFrame, key: str) -> DataFrame:
+    """Rollup rows sorted for presentation: highest total first, then date and key.
+
+    A distributed range sort; use it for the final report only, since table writes do
+    not keep row order.
+    """
+    return rollup.orderBy(F.col("total_engagement").desc_nulls_last(), "date", key)

@@ -76,3 +76,24 @@ def start_publisher(
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
     return writer.start()
+
+
+def start_console(
+    stream: DataFrame,
+    output_mode: str = "update",
+    processing_time: str | None = None,
+    rows: int = 20,
+    available_now: bool = False,
+) -> StreamingQuery:
+    """Print each micro-batch to the driver's standard output, for inspection only."""
+    writer = (
+        stream.writeStream.format("console")
+        .outputMode(output_mode)
+        .option("numRows", str(rows))
+        .option("truncate", "false")
+    )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    return writer.start()
