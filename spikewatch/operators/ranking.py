@@ -16,10 +16,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spikewatch.session import materialize
+
 
 def global_rank(df: DataFrame, value: str, ranges: int = 64, rank_col: str = "rank") -> DataFrame:
     """Add ``rank_col``: 1 + rows with a strictly greater non-null ``value``; null for null."""
-    counts = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
+    # Distinct values with their row counts feed three jobs below; keep one written copy.
+    counts = materialize(df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_n")))
     cuts = sorted(set(counts.approxQuantile(value, [i / ranges for i in range(1, ranges)], 0.001)))
     # Range index grows with the value: values above every cut are in the last range.
     bucket = F.lit(0)
