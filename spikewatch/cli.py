@@ -28,13 +28,18 @@ def _detect(spark, args) -> None:
         source = stream_log_copy(spark, args.log_folder)
 
     def load(session):
-        return B.pick_stored_baseline(session.read.parquet(args.baselines), "latest")
+        return session.read.parquet(args.baselines)
+
+    def latest(rows):
+        return B.pick_stored_baseline(rows, "latest")
 
     root = shared_root(spark)
     D.start_archive(
         source, args.archive, f"{args.out}_rejects", f"{root}/checkpoints/archive", processing_time=args.trigger
     )
-    D.start_detector(source, load, args.out, f"{root}/checkpoints/detector", processing_time=args.trigger)
+    D.start_detector(
+        source, load, args.out, f"{root}/checkpoints/detector", processing_time=args.trigger, pick_baseline=latest
+    )
     spark.streams.awaitAnyTermination()
 
 

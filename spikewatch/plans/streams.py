@@ -19,14 +19,19 @@ from spikewatch.streaming.topics import FolderTopic, start_publisher
 
 
 def stored_baseline_loader(folder: str):
-    """Loader of the latest stored baseline per word, read afresh on every call."""
+    """Loader of the stored baseline rows, read afresh on every call."""
 
     def load(spark: SparkSession) -> DataFrame:
-        return B.pick_stored_baseline(read_table(spark, folder, "word_baselines"), "latest")
+        return read_table(spark, folder, "word_baselines")
 
     return load
 
 
+def latest_stored(rows: DataFrame) -> DataFrame:
+    """The latest stored baseline row per word."""
+    return B.pick_stored_baseline(rows, "latest")
+
+
 def subscription_loader(folder: str):
     def load(spark: SparkSession) -> DataFrame:
         return read_table(spark, folder, "keywords")
@@ -55,6 +60,7 @@ def run_detector(spark: SparkSession, folder: str, run: str, with_alerts: bool =
         load_subscriptions=subscription_loader(folder) if with_alerts else None,
         alerts_path=paths["alerts"] if with_alerts else None,
         available_now=True,
+        pick_baseline=latest_stored,
     )
     archive.awaitTermination()
     detector.awaitTermination()

@@ -118,16 +118,21 @@ def score_batch(
     counts: DataFrame,
     baselines: DataFrame,
     settings: DetectorSettings = DetectorSettings(),
+    pick: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """Score one micro-batch of window counts against one baseline row per word.
+    """Score one micro-batch of window counts against the baselines of its words.
 
-    The micro-batch's words are few (bounded by the trigger size), so when their number
-    is under ``broadcast_words_limit`` they are broadcast to cut the baseline table down to
-    those words before the join; otherwise both sides are shuffled by word.
+    ``baselines`` holds candidate rows keyed by ``word``; ``pick`` reduces them to one row
+    per word (omit it when they already are). The micro-batch's words are few (bounded by
+    the trigger size), so when their number is under ``broadcast_words_limit`` they are
+    broadcast to cut the candidate rows down to those words before the pick, which then
+    ranks only those rows; otherwise both sides are shuffled by word.
     """
     words = counts.select("word").distinct()
     if words.count() <= settings.broadcast_words_limit:
         baselines = baselines.join(F.broadcast(words), "word", "left_semi")
+    if pick is not None:
+        baselines = pick(baselines)
     return S.score_windows(counts, baselines, multiplier=settings.multiplier, min_avg=settings.min_avg).select(
         *SCORED_COLUMNS
     )
@@ -143,17 +148,19 @@ def start_detector(
     alerts_path: str | None = None,
     available_now: bool = False,
     processing_time: str | None = None,
+    pick_baseline: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
-    """Start the detector. ``load_baselines`` returns one baseline row per word and is
-    called every micro-batch (an empty table is fine). With ``load_subscriptions`` the
-    scored windows of subscribed keywords are also written to ``alerts_path``, with the
-    subscriptions re-read every micro-batch."""
+    """Start the detector. ``load_baselines`` is called every micro-batch (an empty table
+    is fine) and returns baseline rows keyed by word; ``pick_baseline`` reduces them to
+    one row per word after they are narrowed to the batch's words. With
+    ``load_subscriptions`` the scored windows of subscribed keywords are also written to
+    ``alerts_path``, with the subscriptions re-read every micro-batch."""
     counts = window_counts_stream(log_stream, settings)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch.persist()
-        scored = score_batch(batch, load_baselines(spark), settings).persist()
+        scored = score_batch(batch, load_baselines(spark), settings, pick_baseline).persist()
         write_batch(scored, scored_path, batch_id)
         if load_subscriptions is not None and alerts_path is not None:
             subs = S.active_subscriptions(load_subscriptions(spark))

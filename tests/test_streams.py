@@ -49,3 +49,21 @@ def test_all_stream_join_keeps_every_emitted_window_once_or_more(spark, sf0001):
         | (F.col("latest_endtime") < F.col("window_end") - F.expr("INTERVAL 30 MINUTES"))
     )
     assert bad.count() == 0
+
+
+def test_detector_accepts_empty_baselines(spark, sf0001):
+    import tempfile
+
+    from spikewatch.sources.log import stream_log_table
+    from spikewatch.streaming import detector as D
+
+    run = tempfile.mkdtemp(prefix="empty-baselines-")
+    empty = spark.createDataFrame([], "word string, date date, avg_mentions double, std_mentions double")
+    q = D.start_detector(
+        stream_log_table(spark, sf0001, "post_log"), lambda s: empty, f"{run}/scored", f"{run}/chk",
+        available_now=True,
+    )
+    q.awaitTermination()
+    scored = D.final_scores(spark, f"{run}/scored")
+    assert scored.count() == L.window_mentions(spark, sf0001).count()
+    assert scored.where("avg_mentions != 0 OR std_mentions != 0 OR is_outlier != 0").count() == 0
