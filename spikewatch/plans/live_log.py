@@ -181,8 +181,8 @@ def spike_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def spike_scores_earliest(spark: SparkSession, folder: str) -> DataFrame:
-    """As :func:`spike_scores` against each word's oldest stored baseline, the row the
-    original detector picked."""
+    """As :func:`spike_scores` against each word's oldest stored baseline, whose one-row
+    frame has zero deviation; kept to compare with scores made under that rule."""
     base = B.pick_stored_baseline(stored_baselines(spark, folder), "earliest")
     counts = M.window_mentions(log_tokens(spark, folder), with_date_parts=False)
     return S.score_windows(counts, base).select(*SCORED_COLUMNS)

@@ -16,7 +16,7 @@ def baseline_latest(spark: SparkSession, folder: str, cutoff: date | str | None
 
 
 def baseline_earliest(spark: SparkSession, folder: str) -> DataFrame:
-    """Per word, the oldest stored baseline row (the original detector's choice)."""
+    """Per word, the oldest stored baseline row, for scoring under the oldest-row rule."""
     return B.pick_stored_baseline(read_table(spark, folder, "word_baselines"), "earliest")
 
 

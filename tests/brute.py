@@ -1,4 +1,4 @@
-"""Brute-force reference model of the detector in plain Python, for tests.
+"""Brute-force model of the detector in plain Python, for tests.
 
 It reads the tables with pyarrow and computes counts with dictionaries, independently
 of Spark, so the Spark plans can be compared with it row by row.
