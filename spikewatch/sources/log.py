@@ -55,9 +55,15 @@ def stream_kafka_topic(
     starting_offsets: str = "earliest",
     max_offsets_per_trigger: int | None = None,
     options: dict[str, str] | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """A topic as a stream. ``starting_offsets`` only applies to a query's first start;
-    a restart resumes from the offsets its checkpoint committed."""
+    a restart resumes from the offsets its checkpoint committed.
+
+    ``max_offsets_per_trigger`` bounds a micro-batch (and so the words a batch can touch);
+    ``min_partitions`` splits the topic's partitions into more Spark tasks without a
+    shuffle, so the per-message payload reader uses every core even when the topic has
+    few partitions."""
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
@@ -67,6 +73,8 @@ def stream_kafka_topic(
     )
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    if min_partitions:
+        reader = reader.option("minPartitions", str(min_partitions))
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
     return from_kafka_columns(reader.load())
