@@ -3,7 +3,8 @@
 import json
 
 import pytest
-from pyspark.sql import types as T
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from spikewatch.functions.payload import normalize_body
 from spikewatch.operators.posts import parse_posts, read_payloads
@@ -64,3 +65,25 @@ def test_size_cap_is_optional():
     body = b"{'a': '" + b"x" * 1000 + b"'}"
     assert normalize_body(body)[0]
     assert not normalize_body(body, max_bytes=100)[0]
+
+_text = st.text(alphabet=st.characters(blacklist_categories=("Cs",)), max_size=30)
+_scalar = st.one_of(st.none(), st.booleans(), st.integers(), st.floats(allow_nan=False, allow_infinity=False), _text)
+_value = st.recursive(
+    _scalar, lambda inner: st.one_of(st.lists(inner, max_size=4), st.dictionaries(_text, inner, max_size=4)), max_leaves=12
+)
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.dictionaries(_text, _value, max_size=6))
+def test_python_literal_and_json_bodies_read_back(post):
+    for body in (repr(post).encode("utf-8"), json.dumps(post).encode("utf-8")):
+        ok, text, error = normalize_body(body)
+        assert ok and error is None
+        assert json.loads(text) == post
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.text(max_size=60))
+def test_arbitrary_text_never_fails_the_reader(text):
+    ok, out, error = normalize_body(text.encode("utf-8", "surrogatepass"))
+    assert ok == (out is not None) and ok == (error is None)
