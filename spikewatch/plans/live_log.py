@@ -17,6 +17,7 @@ from spikewatch.operators import messages as G
 from spikewatch.operators import posts as P
 from spikewatch.operators import spikes as S
 from spikewatch.plans import archive as A
+from spikewatch.session import materialize
 from spikewatch.sources.tables import read_table
 
 LOG = "post_log"
@@ -73,14 +74,27 @@ def window_mentions_with_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def closed_window_mentions(spark: SparkSession, folder: str, watermark_minutes: int = 15) -> DataFrame:
     """Windows a ``watermark_minutes`` watermark has closed by the end of the log: what an
-    append-mode stream over the whole log has emitted."""
-    tokens = log_tokens(spark, folder).cache()
-    latest = tokens.agg(F.max("event_time").alias("m")).first()["m"]
-    counts = M.window_mentions(tokens, 15, with_date_parts=False)
+    append-mode stream over the whole log has emitted.
+
+    One pass aggregates the token rows per (word, window), keeping each group's latest
+    event time (rows without a post id move the watermark but are not counted); the
+    written aggregate then gives the log's latest event time and the closed windows,
+    so the token rows are never kept or read twice.
+    """
+    tokens = log_tokens(spark, folder).where(F.col("event_time").isNotNull())
+    groups = materialize(
+        tokens.groupBy("word", F.window("event_time", "15 minutes").alias("w")).agg(
+            F.count("post_id").alias("mentions"), F.max("event_time").alias("last_event")
+        )
+    )
+    latest = groups.agg(F.max("last_event").alias("m")).first()["m"]
+    counted = groups.where(F.col("mentions") > 0).select(
+        "word", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "mentions"
+    )
     if latest is None:
-        return counts.where(F.lit(False))
+        return counted.where(F.lit(False))
     horizon = latest - timedelta(minutes=watermark_minutes)
-    return counts.where(F.col("window_end") <= F.lit(horizon))
+    return counted.where(F.col("window_end") <= F.lit(horizon))
 
 
 def _window_span(counts: DataFrame) -> tuple[datetime | None, datetime | None]:
