@@ -19,9 +19,13 @@ def iso_utc(ts: Column) -> Column:
     return F.concat(F.date_format(wall_clock, "yyyy-MM-dd'T'HH:mm:ss.SSS"), F.lit("Z"))
 
 
+ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}"
+
+
 def parse_iso(text: Column) -> Column:
-    """ISO-8601 text with a zone (``Z`` or an offset) to a timestamp; null when unreadable."""
-    return text.try_cast("timestamp")
+    """ISO-8601 date-time text (zone ``Z`` or an offset) to a timestamp; null when the
+    text is not shaped like one (a bare number, say) or cannot be read."""
+    return F.when(text.rlike(ISO_DATETIME), text.try_cast("timestamp"))
 
 
 def encode_counts(window_counts: DataFrame) -> DataFrame:

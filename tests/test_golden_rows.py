@@ -150,3 +150,28 @@ def test_normalized_tokens(spark):
     from spikewatch.functions.text import normalized_tokens
 
     assert sorted(df.select(normalized_tokens("t").alias("w")).first().w) == ["caf\u00e9", "sale"]
+
+
+def test_decoders_null_mistyped_fields(spark):
+    from spikewatch.operators.messages import decode_counts, decode_stats
+
+    # Made-up topic messages: good, mistyped, truncated and keyless.
+    rows = [
+        (0, 1, "word_counts", "sale",
+         '{"window": {"start": "2024-01-08T10:00:00.000Z", "end": "2024-01-08T10:15:00.000Z"}, "ids": ["a"], "TotalMentions": 1}'),
+        (0, 2, "word_counts", "sale", '{"window": {"start": 123, "end": "x"}, "ids": "a", "TotalMentions": "2"}'),
+        (0, 3, "word_counts", "sale", '{"window": {"start": "2024-01-08T10:00'),
+        (0, 4, "word_counts", None, '{"ids": []}'),
+        (0, 5, "word_stats", "sale", '{"latest_endtime": "2024-01-08T10:15:00Z", "avg_mentions": "1.5", "std_mentions": 0.5}'),
+    ]
+    log = spark.createDataFrame(rows, "kafka_partition int, kafka_offset long, topic string, key string, value string")
+    log = log.selectExpr("kafka_partition", "kafka_offset", "current_timestamp() AS kafka_ts", "topic",
+                         "CAST(key AS BINARY) AS key", "CAST(value AS BINARY) AS value")
+    counts = {r.kafka_offset: r for r in decode_counts(log).collect()}
+    assert set(counts) == {1, 2}
+    assert counts[1].window_start == datetime(2024, 1, 8, 10, 0) and counts[1].mentions == 1
+    assert (counts[1].end_year, counts[1].end_month) == (2024, 1)
+    bad = counts[2]
+    assert bad.window_start is None and bad.window_end is None and bad.ids is None and bad.mentions is None
+    stats = decode_stats(log).collect()
+    assert len(stats) == 1 and stats[0].avg_mentions is None and stats[0].std_mentions == 0.5
