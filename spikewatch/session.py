@@ -18,6 +18,8 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    # Let Spark delete the checkpoint files of written copies nothing refers to any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
