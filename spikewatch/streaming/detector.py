@@ -82,8 +82,9 @@ def start_archive(
             "value",
             epoch_date(F.col("value.time_stamp")).alias("date"),
         )
-        # Dynamic partition overwrite would drop other batches' rows of the same day, so
-        # each batch adds files named after its id; a replayed batch replaces only them.
+        # Each micro-batch writes its own batch_id folders below the event days, and the
+        # dynamic overwrite replaces only those: other batches' rows of the same day stay,
+        # and a replayed batch rewrites its rows instead of adding them twice.
         (
             posts.withColumn("batch_id", F.lit(batch_id))
             .write.mode("overwrite")
@@ -101,7 +102,9 @@ def start_archive(
     return _trigger(writer, available_now, processing_time).start()
 
 
-def window_counts_stream(log_stream: DataFrame, settings: DetectorSettings = DetectorSettings(), with_ids: bool = False) -> DataFrame:
+def window_counts_stream(
+    log_stream: DataFrame, settings: DetectorSettings = DetectorSettings(), with_ids: bool = False
+) -> DataFrame:
     """Running word counts per event-time window of a message stream (update mode)."""
     posts = P.parse_posts(P.read_payloads(log_stream, settings.max_payload_bytes), POST_TOKENS_SCHEMA)
     tokens = P.post_tokens(posts)
