@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spikewatch.functions.timekeys import epoch_date
 from spikewatch.operators import baselines as B
 from spikewatch.operators import engagement as E
 from spikewatch.operators import mentions as M
@@ -88,8 +89,7 @@ def _finished_days(spark: SparkSession, ledger: str) -> set[date]:
 
 
 def archive_date_range(spark: SparkSession, folder: str) -> tuple[date, date]:
-    from spikewatch.functions.timekeys import epoch_date
-
+    """First and last event date in the archive (one scalar aggregate)."""
     row = A.archive(spark, folder).agg(
         F.min(epoch_date(F.col("value.time_stamp"))).alias("lo"),
         F.max(epoch_date(F.col("value.time_stamp"))).alias("hi"),

@@ -115,7 +115,8 @@ def keyword_lookup(spark: SparkSession, folder: str, keyword: str | None = None)
     """
     if keyword is None:
         keyword = default_keyword(spark, folder)
-    counts = window_mentions(spark, folder).select("word", "window_start", "mentions").cache()
+    # The counts feed two jobs (the span, then the series); keep one written copy.
+    counts = materialize(window_mentions(spark, folder).select("word", "window_start", "mentions"))
     lo, hi = _window_span(counts)
     if lo is None:
         return counts.select(
