@@ -304,3 +304,21 @@ s AS (
 SELECT *, CASE WHEN mentions >= avg_mentions + 2.5 * std_mentions AND avg_mentions >= 1 THEN 1 ELSE 0 END AS is_outlier
 FROM s
 """
+
+
+def window_mentions_normalized(spark: SparkSession, folder: str) -> DataFrame:
+    """15-minute word mentions over the log with case, Unicode form and white space
+    normalised, so that ``Sale``, ``sale`` and ``SALE`` count as one word."""
+    return M.window_mentions(
+        P.post_tokens(accepted_posts(spark, folder, narrow=True), normalize=True), with_date_parts=False
+    )
+
+
+def spike_scores_normalized(spark: SparkSession, folder: str, cutoff: date | str | None = None) -> DataFrame:
+    """Normalised log windows scored against rolling baselines of normalised archive
+    counts dated before ``cutoff`` (default: the log's first arrival day)."""
+    if cutoff is None:
+        cutoff = first_log_date(spark, folder)
+    daily = A.daily_mentions_normalized(spark, folder).where(F.col("date") < F.lit(cutoff).cast("date"))
+    base = B.latest_per_word(B.rolling_baselines(daily))
+    return S.score_windows(window_mentions_normalized(spark, folder), base).select(*SCORED_COLUMNS)

@@ -99,3 +99,21 @@ def test_keyword_alerts_are_subscribed_alerts(spark, sf001):
     for r in got:
         a = alerts[(r.keyword, r.window_start)]
         assert r.mentions >= r.threshold and r.threshold == pytest.approx(a.avg_mentions + 2.5 * a.std_mentions)
+
+
+def test_normalized_windows_and_scores(spark, sf001):
+    want = defaultdict(int)
+    for _, post in brute.log_posts(sf001):
+        item = post.get("itemInfos") if isinstance(post.get("itemInfos"), dict) else {}
+        text, pid, ts = item.get("text"), item.get("id"), post.get("time_stamp")
+        if not isinstance(text, str) or pid is None or not isinstance(ts, (int, float)) or isinstance(ts, bool):
+            continue
+        sec = math.floor(ts)
+        start = brute.EPOCH + timedelta(seconds=sec - sec % 900)
+        for w in set(unicodedata.normalize("NFKC", text).casefold().split()):
+            want[(w, start)] += 1
+    got = {(r.word, r.window_start): r.mentions for r in L.window_mentions_normalized(spark, sf001).collect()}
+    assert got == dict(want)
+    scored = L.spike_scores_normalized(spark, sf001)
+    assert scored.count() == len(want)
+    assert scored.where("is_outlier = 1 AND (avg_mentions < 1 OR mentions < avg_mentions + 2.5 * std_mentions)").count() == 0
