@@ -57,8 +57,9 @@ def shared_root(spark: SparkSession) -> str:
     """Folder for checkpoints and intermediate tables, shared by all executors.
 
     It is the cluster's ``spark.checkpoint.dir``. Only a local-mode session without that
-    setting gets a fresh folder of its own under the system temp folder, which is then
-    recorded in the session so later calls agree.
+    setting gets a fresh folder of its own under the system temp folder, registered as the
+    context's checkpoint folder so later calls agree (the setting itself cannot change
+    once the session runs).
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -70,9 +71,8 @@ def shared_root(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
         )
     root = tempfile.mkdtemp(prefix="spikewatch-")
-    spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
-    return root
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
