@@ -1,0 +1,57 @@
+"""Connected components of a graph whose edges are too many for one machine.
+
+Alternates two kinds of local step until nothing changes. A large step links every greater
+neighbour of a node to the node's smallest neighbour; a small step does so with the neighbours
+that are not greater. Each keeps components intact, and what is left are stars: every node
+beside the smallest of its component. The number of steps grows with the logarithm of the
+longest path.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from spikewatch.session import materialize
+
+
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.union(edges.select(F.col("low").alias("high"), F.col("high").alias("low")))
+
+
+def _point_at_least(pairs: DataFrame, greater_only: bool) -> DataFrame:
+    """Link the neighbours ``high`` of every node ``low`` to the least of the node and them."""
+    least = pairs.groupBy("low").agg(F.min("high").alias("_least"))
+    joined = pairs.join(least, "low").withColumn("_least", F.least("low", "_least"))
+    if greater_only:
+        joined = joined.where("high > low")
+    return joined.select("high", F.col("_least").alias("low")).where("high > low").distinct()
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node`` and ``component``, the smallest node that it is connected to.
+
+    ``edges`` has two columns of one orderable type. Nodes without an edge to another node, and
+    edges with a null end, are left out.
+    """
+    a, b = (F.col(f"`{c}`") for c in edges.columns)
+    stars = materialize(
+        edges.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
+        .where(a.isNotNull() & b.isNotNull() & (a != b)).distinct()
+    )
+    state = None
+    while True:
+        large = _point_at_least(_both_ways(stars), greater_only=True)
+        # Seen from the greater end: its smaller neighbours, and itself, move to the least of them.
+        turned = large.select(F.col("low").alias("high"), F.col("high").alias("low"))
+        least = turned.groupBy("low").agg(F.min("high").alias("_least"))
+        moved = turned.join(least, "low")
+        stars = materialize(
+            moved.select("high", F.col("_least").alias("low"))
+            .union(least.select(F.col("low").alias("high"), F.col("_least").alias("low")))
+            .where("high > low").distinct()
+        )
+        now = stars.agg(F.count(F.lit(1)), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
+        if now == state:
+            return stars.select(F.col("high").alias("node"), F.col("low").alias("component"))
+        state = now
