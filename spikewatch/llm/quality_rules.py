@@ -13,6 +13,7 @@ from typing import NamedTuple
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from spikewatch.llm.texts import text_of
 
@@ -47,7 +48,7 @@ MIN_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 
 
-@F.pandas_udf("bigint")
+@F.pandas_udf(LongType())
 def repeated_window_words(texts: pd.Series) -> pd.Series:
     """Words that lie in a 3-word window which the text has twice or more."""
 

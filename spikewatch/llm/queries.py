@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spikewatch.llm import license_scan, packing, quality_rules, simhash_dedup, toxicity
+from spikewatch.llm import (
+    decontamination,
+    license_scan,
+    packing,
+    quality_rules,
+    repeated_passages,
+    simhash_dedup,
+    site_quality,
+    toxicity,
+    url_reputation,
+)
 from spikewatch.sources.tables import read_table
 
 
@@ -43,3 +53,27 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.train_toxicity(docs, read_table(spark, folder, "labels"), ~held_out)
     scored = toxicity.score_toxicity(docs, model, threshold=0.7)
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", "passages")
+
+
+def site_document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document from its text, its source and the source's section in its language."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "source", "lang")
+    model = site_quality.train_quality(docs, read_table(spark, folder, "labels"))
+    return site_quality.judge_sites(docs, model, host="source", path="lang").select("doc_id", "_verdict.*")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items found in documents with at most a fifth of their words edited."""
+    return decontamination.find_leaks(
+        read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), similarity=0.8
+    )
+
+
+def passage_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 20 words or more that an earlier document, or place, has already."""
+    return repeated_passages.repeated_passages(read_table(spark, folder, "documents"), min_words=20)
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page is allowed, by url rules and by the links between hosts."""
+    return url_reputation.judge_pages(read_table(spark, folder, "pages"))

@@ -29,9 +29,9 @@ DRIFT = 0.25
 #: Weight of the prior relative to the counts.
 PRIOR = 0.1
 #: Least standardised log-odds of a word that counts as a sign of toxicity.
-SIGNIFICANCE = 2.5
+SIGNIFICANCE = 3.3
 #: Least log-odds; weaker signs are common in clean text.
-LEAST_ODDS = 2.0
+LEAST_ODDS = 2.5
 #: Lengths of the word beginnings that have weights of their own, written with a star.
 STEMS = (6, 5, 4)
 #: Most weighted words kept, the strongest first.
