@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from spikewatch.llm import (
     decontamination,
     license_scan,
+    line_dedup,
     packing,
     quality_rules,
     repeated_passages,
@@ -77,3 +78,8 @@ def passage_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page is allowed, by url rules and by the links between hosts."""
     return url_reputation.judge_pages(read_table(spark, folder, "pages"))
+
+
+def line_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of 30 characters or more that repeat an earlier one within 2 edits."""
+    return line_dedup.repeated_lines(read_table(spark, folder, "documents"), edits=2, min_chars=30)
