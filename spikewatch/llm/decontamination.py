@@ -13,15 +13,18 @@ allow, which loses nothing and leaves few windows of ordinary text.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from itertools import chain, repeat
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
-from spikewatch.llm.texts import id_and_text, map_texts, text_of
+from spikewatch.llm.texts import ROWS, id_and_text, map_texts, text_of
 
 WORD = re.compile(r"[^\W_]+")
 #: Hash tables and sampled steps in each. An item with a tenth of its words edited is missed by
@@ -200,22 +203,21 @@ def find_leaks(docs: DataFrame, items: DataFrame, similarity: float = 0.8) -> Da
     return docs.sparkSession.createDataFrame([], schema) if results is None else results
 
 
-def is_clean(text: Column, items: DataFrame, similarity: float = 0.8) -> Column:
-    """Whether the text holds no benchmark item."""
-    clean = F.lit(True)
-    for index in item_blocks(items, similarity):
-        shared = items.sparkSession.sparkContext.broadcast(index)
+def without_items(shared: Broadcast) -> Callable[[Column], Column]:
+    """A function that tells whether a text holds none of the items of one index."""
 
-        @F.pandas_udf("boolean")
-        def without(texts: pd.Series, shared=shared) -> pd.Series:
-            values = texts.tolist()
-            hits = [h for i in range(0, len(values), 256) for h in find_items(values[i : i + 256], shared.value)]
-            return pd.Series([not h for h in hits], dtype=bool)
+    @F.pandas_udf(BooleanType())
+    def clean(texts: pd.Series) -> pd.Series:
+        values = texts.tolist()
+        hits = [h for i in range(0, len(values), ROWS) for h in find_items(values[i : i + ROWS], shared.value)]
+        return pd.Series([not h for h in hits], dtype=bool)
 
-        clean = clean & without(text)
     return clean
 
 
 def drop_leaks(docs: DataFrame, items: DataFrame, similarity: float = 0.8) -> DataFrame:
     """``docs`` without the documents that hold a benchmark item."""
-    return docs.where(is_clean(text_of(docs), items, similarity))
+    for index in item_blocks(items, similarity):
+        shared = docs.sparkSession.sparkContext.broadcast(index)
+        docs = docs.where(without_items(shared)(text_of(docs)))
+    return docs
