@@ -44,14 +44,12 @@ def _to_json(obj: dict) -> str:
     return text
 
 
-def normalize_body(body: bytes | None, max_bytes: int | None = None) -> tuple[bool, str | None, str | None]:
+def normalize_body(body: bytes | None) -> tuple[bool, str | None, str | None]:
     """Return ``(accepted, json_text, error)`` for one message body."""
     if body is None:
         return False, None, "null body"
     if len(body) == 0:
         return False, None, "empty body"
-    if max_bytes is not None and len(body) > max_bytes:
-        return False, None, f"body larger than {max_bytes} bytes"
     try:
         text = body.decode("utf-8")
     except UnicodeDecodeError as exc:
@@ -60,7 +58,7 @@ def normalize_body(body: bytes | None, max_bytes: int | None = None) -> tuple[bo
         return False, None, "blank body"
     try:
         obj = json.loads(text)
-    except ValueError:
+    except (ValueError, RecursionError):
         try:
             obj = ast.literal_eval(text.strip())
         except (ValueError, TypeError, SyntaxError, MemoryError, RecursionError) as exc:
@@ -75,23 +73,30 @@ def normalize_body(body: bytes | None, max_bytes: int | None = None) -> tuple[bo
         return False, None, f"value cannot be written as JSON ({type(exc).__name__}: {exc})"[:300]
 
 
-def _normalize_series(bodies: pd.Series, max_bytes: int | None) -> pd.DataFrame:
-    rows = [normalize_body(b, max_bytes) for b in bodies]
+def _normalize_series(bodies: pd.Series) -> pd.DataFrame:
+    rows = [normalize_body(b) for b in bodies]
     return pd.DataFrame(rows, columns=["accepted", "json", "error"])
 
 
-def normalize_payload(body: Column | str, max_bytes: int | None = None) -> Column:
-    """Column of ``struct<accepted boolean, json string, error string>`` from a binary body.
-
-    ``max_bytes`` optionally rejects bodies above a size, protecting executors from
-    pathological messages; by default every body is read whole.
-    """
+def normalize_payload(body: Column | str) -> Column:
+    """Column of ``struct<accepted boolean, json string, error string>`` from a binary body."""
 
     @F.pandas_udf(NORMALIZED)
     def _normalize(bodies: pd.Series) -> pd.DataFrame:
-        return _normalize_series(bodies, max_bytes)
+        return _normalize_series(bodies)
 
     # Declared non-deterministic only so that the optimizer evaluates it exactly once per
     # row: a deterministic UDF may be copied into pushed-down filters and run twice.
     once = _normalize.asNondeterministic()
     return once(F.col(body) if isinstance(body, str) else body)
+
+
+def is_json_object(text: Column) -> Column:
+    """Whether text is one JSON object and nothing else; false for null.
+
+    Repeated keys are allowed, and size does not matter. Reading the text as the only element
+    of an array finds what follows a complete object.
+    """
+    bare = F.btrim(text, F.lit(" \t\r\n"))
+    alone = F.json_array_length(F.concat(F.lit("["), bare, F.lit("]"))) == 1
+    return F.coalesce(bare.startswith("{") & bare.endswith("}") & alone, F.lit(False))

@@ -6,21 +6,29 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86400
+#: First and last second of the years that timestamps can hold: 1 and 9999.
+FIRST_SECOND, LAST_SECOND = -62135596800, 253402300799
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _whole_seconds(epoch_seconds: Column | str) -> Column:
+    """Floored seconds; null outside the years 1 to 9999, which includes times in finer units."""
+    seconds = F.floor(_col(epoch_seconds))
+    return F.when(_col(epoch_seconds).between(FIRST_SECOND, LAST_SECOND + 0.999999), seconds)
+
+
 def event_time(epoch_seconds: Column | str) -> Column:
-    """Whole-second UTC timestamp from fractional epoch seconds (floored)."""
-    return F.timestamp_seconds(F.floor(_col(epoch_seconds)))
+    """Whole-second UTC timestamp from fractional epoch seconds (floored); null if out of range."""
+    return F.timestamp_seconds(_whole_seconds(epoch_seconds))
 
 
 def epoch_date(epoch_seconds: Column | str) -> Column:
-    """UTC calendar date of floor(epoch seconds)."""
+    """UTC calendar date of floor(epoch seconds); null if out of range."""
     return F.date_from_unix_date(
-        F.floor(F.floor(_col(epoch_seconds)) / F.lit(SECONDS_PER_DAY)).cast("int")
+        F.floor(_whole_seconds(epoch_seconds) / F.lit(SECONDS_PER_DAY)).cast("int")
     )
 
 

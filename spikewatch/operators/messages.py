@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spikewatch.functions.payload import is_json_object
 from spikewatch.functions.schema import COUNTS_MESSAGE_SCHEMA, STATS_MESSAGE_SCHEMA
 from spikewatch.functions.timekeys import utc_date
 from spikewatch.operators.baselines import pick_one_per_key
@@ -61,18 +62,13 @@ def encode_stats(stats: DataFrame) -> DataFrame:
     )
 
 
-def _json_object(value: Column) -> Column:
-    """Whether text is one JSON object (so truncated or non-object bodies are skipped)."""
-    return F.schema_of_variant(F.try_parse_json(value)).startswith("OBJECT")
-
-
 def _decoded(messages: DataFrame, topic: str | None) -> DataFrame:
     rows = messages if topic is None else messages.where(F.col("topic") == topic)
     text = F.make_valid_utf8(F.col("value").cast("string"))
     key = F.make_valid_utf8(F.col("key").cast("string"))
     return rows.where(F.col("key").isNotNull() & F.col("value").isNotNull()).select(
         "*", key.alias("_word"), text.alias("_text")
-    ).where(_json_object(F.col("_text")))
+    ).where(is_json_object(F.col("_text")))
 
 
 def decode_counts(messages: DataFrame, topic: str | None = "word_counts") -> DataFrame:

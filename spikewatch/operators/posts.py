@@ -48,13 +48,13 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if partitions < cores else df
 
 
-def read_payloads(log: DataFrame, max_bytes: int | None = None) -> DataFrame:
+def read_payloads(log: DataFrame) -> DataFrame:
     """Add ``accepted``, ``json`` and ``error`` for each message of a log.
 
     Bodies are read without evaluation (see :mod:`spikewatch.functions.payload`).
     """
     return (
-        spread(log).withColumn("_payload", normalize_payload(F.col("value"), max_bytes))
+        spread(log).withColumn("_payload", normalize_payload(F.col("value")))
         .withColumn("accepted", F.col("_payload.accepted"))
         .withColumn("json", F.col("_payload.json"))
         .withColumn("error", F.col("_payload.error"))

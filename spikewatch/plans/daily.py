@@ -142,8 +142,10 @@ def baseline_refresh(spark: SparkSession, folder: str, output: str | None = None
     gaps) and write the baseline table, replacing its previous contents."""
     output = output or f"{scratch_folder(spark, 'baselines')}/word_baselines"
     daily = B.clean_stored_counts(read_table(spark, folder, "word_day_counts"))
-    B.rolling_baselines(daily).write.mode("overwrite").parquet(output)
-    return spark.read.parquet(output)
+    baselines = B.rolling_baselines(daily)
+    # The detector takes the latest computed row of each word.
+    baselines.withColumn("computed_at", F.current_timestamp()).write.mode("overwrite").parquet(output)
+    return spark.read.parquet(output).select(*baselines.columns)
 
 
 def merged_daily_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spikewatch.functions.payload import is_json_object
 from spikewatch.functions.schema import POST_SCHEMA
 
 
@@ -19,10 +20,6 @@ def clean_line(line: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(line, "^\ufeff", ""), "\r$", "")
 
 
-def is_json_object(text: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(F.try_parse_json(text)).startswith("OBJECT"), F.lit(False))
-
-
 def stamp_posts(value: Column, stamp: Column | None) -> Column:
     """The post with ``time_stamp`` replaced by ``stamp`` (epoch seconds) when given."""
     return value if stamp is None else value.withField("time_stamp", stamp.cast("double"))

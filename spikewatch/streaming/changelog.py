@@ -58,7 +58,7 @@ def start_late_audit(
     one-row-per-batch table beside the output, so the audit itself is stateless and
     survives restarts.
     """
-    posts = P.parse_posts(P.read_payloads(log_stream, settings.max_payload_bytes), POST_TOKENS_SCHEMA)
+    posts = P.parse_posts(P.read_payloads(log_stream), POST_TOKENS_SCHEMA)
     tokens = P.post_tokens(posts).where(F.col("post_id").isNotNull() & F.col("event_time").isNotNull())
     progress = f"{path.rstrip('/')}_progress"
 

@@ -48,10 +48,6 @@ class DetectorSettings:
     watermark_minutes: int = 15
     multiplier: float = 2.5
     min_avg: float = 1.0
-    max_payload_bytes: int | None = None
-    # Largest number of distinct words in one micro-batch for which the batch's words are
-    # broadcast to narrow the baseline table before the join; above it, a plain join.
-    broadcast_words_limit: int = 200_000
 
 
 def _trigger(writer, available_now: bool, processing_time: str | None):
@@ -73,7 +69,7 @@ def start_archive(
 ) -> StreamingQuery:
     """Archive accepted posts (``ingest_date, value`` by event ``date``) and quarantine
     rejected messages (``kafka_partition, kafka_offset, kafka_ts, value, reason``)."""
-    payloads = P.read_payloads(log_stream, settings.max_payload_bytes)
+    payloads = P.read_payloads(log_stream)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -106,7 +102,7 @@ def window_counts_stream(
     log_stream: DataFrame, settings: DetectorSettings = DetectorSettings(), with_ids: bool = False
 ) -> DataFrame:
     """Running word counts per event-time window of a message stream (update mode)."""
-    posts = P.parse_posts(P.read_payloads(log_stream, settings.max_payload_bytes), POST_TOKENS_SCHEMA)
+    posts = P.parse_posts(P.read_payloads(log_stream), POST_TOKENS_SCHEMA)
     tokens = P.post_tokens(posts)
     return M.window_mentions(
         tokens,
@@ -126,14 +122,11 @@ def score_batch(
     """Score one micro-batch of window counts against the baselines of its words.
 
     ``baselines`` holds candidate rows keyed by ``word``; ``pick`` reduces them to one row
-    per word (omit it when they already are). The micro-batch's words are few (bounded by
-    the trigger size), so when their number is under ``broadcast_words_limit`` they are
-    broadcast to cut the candidate rows down to those words before the pick, which then
-    ranks only those rows; otherwise both sides are shuffled by word.
+    per word (omit it when they already are). The candidates are cut down to the
+    micro-batch's words before the pick, which then ranks only those rows.
     """
     words = counts.select("word").distinct()
-    if words.count() <= settings.broadcast_words_limit:
-        baselines = baselines.join(F.broadcast(words), "word", "left_semi")
+    baselines = baselines.join(words, "word", "left_semi")
     if pick is not None:
         baselines = pick(baselines)
     return S.score_windows(counts, baselines, multiplier=settings.multiplier, min_avg=settings.min_avg).select(

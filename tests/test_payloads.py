@@ -6,7 +6,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from spikewatch.functions.payload import normalize_body
+from pyspark.sql import functions as F
+
+from spikewatch.functions.payload import is_json_object, normalize_body
+from spikewatch.functions.timekeys import epoch_date, event_time
 from spikewatch.operators.posts import parse_posts, read_payloads
 
 # Made-up message bodies for the test, including deliberately broken ones.
@@ -61,10 +64,26 @@ def test_parse_keeps_text_and_tolerates_missing_fields(spark):
     assert 4 not in posts
 
 
-def test_size_cap_is_optional():
-    body = b"{'a': '" + b"x" * 1000 + b"'}"
-    assert normalize_body(body)[0]
-    assert not normalize_body(body, max_bytes=100)[0]
+def test_deep_bodies_are_rejected_with_a_reason():
+    # Made-up bodies, nested deeper than any parser goes.
+    for opening, closing in ((b'{"a":', b"}"), (b"[", b"]")):
+        accepted, text, error = normalize_body(opening * 200_000 + b"1" + closing * 200_000)
+        assert not accepted and text is None and error
+
+
+def test_times_out_of_range_are_null(spark):
+    rows = spark.createDataFrame([(0.5,), (1.7e15,), (1.7e18,), (-1e12,), (float("nan"),), (None,)], "t double")
+    found = rows.select(event_time("t").isNull().alias("time"), epoch_date("t").isNull().alias("date")).collect()
+    assert [tuple(r) for r in found] == [(False, False)] + [(True, True)] * 5
+
+
+def test_one_json_object_and_nothing_else(spark):
+    # Made-up bodies: repeated keys are fine, text after the object is not.
+    good = ['{"a":1}', '{"a":1,"a":2}', ' {} \n', '{"a":{"b":[1]}}']
+    bad = ['{"a":1} junk', '{"a":1} {"b":2}', '{"a":1},{"b":2}', "[1]", "1", "", '{"a":', None]
+    rows = spark.createDataFrame([(t, t in good) for t in good + bad], "text string, good boolean")
+    assert rows.where(is_json_object(F.col("text")) != F.col("good")).collect() == []
+
 
 _text = st.text(alphabet=st.characters(blacklist_categories=("Cs",)), max_size=30)
 _scalar = st.one_of(st.none(), st.booleans(), st.integers(), st.floats(allow_nan=False, allow_infinity=False), _text)
