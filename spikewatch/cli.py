@@ -1,9 +1,9 @@
 """Command line for the three jobs a deployment runs.
 
-    spark-submit -m spikewatch.cli detect --kafka host:9092 --topic posts \\
+    python -m spikewatch.cli detect --kafka host:9092 --topic posts \\
         --baselines /data/word_baselines --archive /data/archive --out /data/scored
-    spark-submit -m spikewatch.cli daily --tables /data/tables --day 2026-11-28 --out /data/daily
-    spark-submit -m spikewatch.cli baselines --tables /data/tables --out /data/word_baselines
+    python -m spikewatch.cli daily --tables /data/tables --day 2026-11-28 --out /data/daily
+    python -m spikewatch.cli baselines --tables /data/tables --out /data/word_baselines
 
 ``detect`` runs the archive writer and the spike detector until either stops;
 checkpoints go below ``spark.checkpoint.dir``. ``daily`` writes one day's flat posts,
