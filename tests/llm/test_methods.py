@@ -4,6 +4,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from spikewatch.llm import license_scan, line_dedup, packing, queries, simhash_dedup, toxicity
@@ -40,6 +41,32 @@ def test_close_lines_share_a_key_and_are_verified():
                 assert line_dedup.segment_keys(a, edits) & line_dedup.segment_keys(b, edits)
 
 
+def test_linked_lines_connect_all_close_ones():
+    random.seed(3)
+    lines = ["".join(random.choice("abcd é") for _ in range(34)) for _ in range(5)]
+    while len(lines) < 90:
+        line = list(random.choice(lines))
+        for _ in range(random.randrange(1, 4)):
+            at = random.randrange(len(line))
+            line[at : at + random.randrange(2)] = random.choice(["", "a", "f"])
+        lines.append("".join(line))
+    lines = sorted(set(lines))
+    ids = list(range(len(lines)))
+
+    def classes(links):
+        own = list(ids)
+        for a, b in links:
+            own = [min(own[a], own[b]) if c in (own[a], own[b]) else c for c in own]
+        return own
+
+    # The same lines in two groups, as lines that share two segments are.
+    batch = pa.RecordBatch.from_pydict({"group": [5] * len(ids) + [9] * len(ids), "digest": ids * 2, "line": lines * 2})
+    found = [link for b in line_dedup.close_lines(iter([batch]), 2) for link in zip(*b.to_pydict().values(), strict=True)]
+    close = [(a, b) for a in ids for b in range(a) if edit_distance(lines[a], lines[b]) <= 2]
+    assert classes(found) == classes(close)
+    assert len(found) == 2 * (len(ids) - len(set(classes(close))))
+
+
 def test_word_by_word_ids_equal_the_tokenizer():
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
