@@ -2,21 +2,24 @@
 
     python -m spikewatch.cli detect --kafka host:9092 --topic posts \\
         --baselines /data/word_baselines --archive /data/archive --out /data/scored
-    python -m spikewatch.cli daily --tables /data/tables --day 2026-11-28 --out /data/daily
-    python -m spikewatch.cli baselines --tables /data/tables --out /data/word_baselines
+    python -m spikewatch.cli daily --archive /data/archive --day 2026-11-28 --out /data/daily
+    python -m spikewatch.cli baselines --daily /data/daily --out /data/word_baselines
 
 ``detect`` runs the archive writer and the spike detector until either stops;
-checkpoints go below ``spark.checkpoint.dir``. ``daily`` writes one day's flat posts,
-word mentions and challenge engagement; ``baselines`` rebuilds the baseline table.
+checkpoints go below ``spark.checkpoint.dir``. ``daily`` reads one day of that archive and
+writes its flat posts, word mentions and challenge engagement. ``baselines`` rebuilds the
+baselines from those mentions, and the detector takes them up with its next micro-batch.
 """
 
 from __future__ import annotations
 
 import argparse
+from datetime import date
 
 from spikewatch.operators import baselines as B
 from spikewatch.plans import daily
 from spikewatch.session import build_session, shared_root
+from spikewatch.sources.archive import read_archive
 from spikewatch.sources.log import stream_kafka_topic, stream_log_copy
 from spikewatch.streaming import detector as D
 
@@ -28,7 +31,7 @@ def _detect(spark, args) -> None:
         source = stream_log_copy(spark, args.log_folder)
 
     def load(session):
-        return session.read.parquet(args.baselines)
+        return daily.read_baselines(session, args.baselines)
 
     def latest(rows):
         return B.pick_stored_baseline(rows, "latest")
@@ -56,20 +59,20 @@ def main(argv: list[str] | None = None) -> None:
     d.add_argument("--out", required=True)
     d.add_argument("--trigger", default="1 minute")
     y = sub.add_parser("daily")
-    y.add_argument("--tables", required=True)
-    y.add_argument("--day")
+    y.add_argument("--archive", required=True)
+    y.add_argument("--day", required=True, type=date.fromisoformat)
     y.add_argument("--out", required=True)
     b = sub.add_parser("baselines")
-    b.add_argument("--tables", required=True)
+    b.add_argument("--daily", required=True)
     b.add_argument("--out", required=True)
     args = parser.parse_args(argv)
     spark = build_session(app_name=f"spikewatch-{args.job}")
     if args.job == "detect":
         _detect(spark, args)
     elif args.job == "daily":
-        daily.daily_post_analytics(spark, args.tables, args.day, args.out)
+        daily.write_daily_outputs(spark, read_archive(spark, args.archive), [args.day], args.out)
     else:
-        daily.baseline_refresh(spark, args.tables, args.out)
+        daily.write_baselines(daily.read_daily_mentions(spark, args.daily), args.out)
 
 
 if __name__ == "__main__":

@@ -1,19 +1,25 @@
 """Daily batch jobs: per-day post analytics, resumable backfills, baseline refreshes and
 the relational store sync.
 
-Outputs are Parquet folders partitioned by ``date`` and written with dynamic partition
-overwrite: a run replaces exactly the days it computes and leaves every other day alone,
-so re-running a day never duplicates it and days can run in any order.
+Outputs are Parquet folders partitioned by ``date``: a run replaces exactly the days it
+computes, also those that have no rows any more, and leaves every other day alone. So
+re-running a day never duplicates it and days can run in any order.
+
+The jobs hand over to each other: the daily job reads the archive that the streaming writer
+keeps, the baseline job reads the daily mentions, and the detector reads the newest baselines.
 """
 
 from __future__ import annotations
 
+import re
+import time
 from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spikewatch.functions.text import distinct_tokens
 from spikewatch.functions.timekeys import epoch_date
 from spikewatch.operators import baselines as B
 from spikewatch.operators import engagement as E
@@ -37,6 +43,15 @@ def _write_days(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(path)
 
 
+def _replace_days(df: DataFrame, dated: DataFrame, path: str, days: list[date]) -> None:
+    """Write ``df``, replacing all of ``days``; ``dated`` has a row for every date in ``df``."""
+    _write_days(df, path)
+    filled = {r["date"] for r in dated.select("date").distinct().collect()}
+    for day in set(days) - filled:
+        # An empty file takes the place of whatever an earlier run found for the day.
+        df.where(F.lit(False)).drop("date").write.mode("overwrite").parquet(f"{path}/date={day}")
+
+
 def _outputs(root: str) -> dict[str, str]:
     return {
         "posts": f"{root}/flat_posts",
@@ -46,19 +61,26 @@ def _outputs(root: str) -> dict[str, str]:
     }
 
 
+def posts_of_days(archive: DataFrame, days: list[date]) -> DataFrame:
+    """Flat posts of ``days``. An archive partitioned by ``date`` is read for those days only."""
+    in_days = F.col("date").isin(*[F.lit(d) for d in days])
+    return P.flatten_posts(archive.where(in_days) if "date" in archive.columns else archive).where(in_days)
+
+
 def write_daily_outputs(spark: SparkSession, archive: DataFrame, days: list[date], root: str) -> None:
     """Compute and write the three daily outputs for ``days`` from one scan of the archive.
 
     The flat posts of those days are persisted once and feed all three writes.
     """
     paths = _outputs(root)
-    day_set = [F.lit(d) for d in days]
-    flat = P.flatten_posts(archive).where(F.col("date").isin(*day_set)).persist()
+    flat = posts_of_days(archive, days).persist()
     try:
-        _write_days(flat, paths["posts"])
-        tokens = P.post_tokens(archive).where(F.col("date").isin(*day_set))
-        _write_days(M.daily_mentions(tokens), paths["mentions"])
-        _write_days(E.daily_engagement(flat, "challenge_name"), paths["challenges"])
+        _replace_days(flat, flat, paths["posts"], days)
+        tokens = flat.where("post_id IS NOT NULL AND text IS NOT NULL").select(
+            "post_id", "date", F.explode(distinct_tokens(F.col("text"))).alias("word")
+        )
+        _replace_days(M.daily_mentions(tokens), tokens, paths["mentions"], days)
+        _replace_days(E.daily_engagement(flat, "challenge_name"), flat, paths["challenges"], days)
     finally:
         flat.unpersist()
 
@@ -116,6 +138,8 @@ def daily_backfill(
     if first is None or last is None:
         lo, hi = archive_date_range(spark, folder)
         first, last = first or lo, last or hi
+    if first is None or last is None:  # an archive without dated posts
+        return P.flatten_posts(A.archive(spark, folder)).where(F.lit(False))
     first, last = _as_date(first), _as_date(last)
     root = output_root or scratch_folder(spark, "backfill")
     paths = _outputs(root)
@@ -128,24 +152,40 @@ def daily_backfill(
         write_daily_outputs(spark, archive, chunk, root)
         now = datetime.now(timezone.utc).replace(tzinfo=None)
         spark.createDataFrame([(d, now) for d in chunk], LEDGER_SCHEMA).write.mode("append").parquet(paths["ledger"])
-    try:
-        posts = _read_days(spark, paths["posts"], first, last)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
+    if first > last:
         return P.flatten_posts(archive).where(F.lit(False))
-    return posts.select(*P.FLAT_POST_COLUMNS)
+    return _read_days(spark, paths["posts"], first, last).select(*P.FLAT_POST_COLUMNS)
+
+
+def write_baselines(daily: DataFrame, output: str) -> None:
+    """Compute rolling baselines from ``date, word, mentions`` and make them the current ones.
+
+    Each run writes a folder of its own, which readers see once it is complete, so a running
+    detector never meets a missing or half-written table.
+    """
+    run = time.time_ns() // 1000
+    rows = B.rolling_baselines(daily).withColumn("computed_at", F.current_timestamp())
+    rows.write.parquet(f"{output}/run={run}")
+
+
+def read_baselines(spark: SparkSession, path: str) -> DataFrame:
+    """The baselines of the newest finished run: ``date, word, avg_mentions, std_mentions, computed_at``."""
+    table = spark.read.parquet(path)
+    newest = max(int(re.search(r"/run=(\d+)/", file)[1]) for file in table.inputFiles())
+    return table.where(F.col("run") == newest).drop("run")
+
+
+def read_daily_mentions(spark: SparkSession, root: str) -> DataFrame:
+    """The word counts that the daily job wrote below ``root``."""
+    return spark.read.parquet(_outputs(root)["mentions"]).select("date", "word", "mentions")
 
 
 def baseline_refresh(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Rebuild rolling baselines from the stored daily counts (cleaned of replays and
-    gaps) and write the baseline table, replacing its previous contents."""
+    gaps), make them the current baseline table and return them."""
     output = output or f"{scratch_folder(spark, 'baselines')}/word_baselines"
-    daily = B.clean_stored_counts(read_table(spark, folder, "word_day_counts"))
-    baselines = B.rolling_baselines(daily)
-    # The detector takes the latest computed row of each word.
-    baselines.withColumn("computed_at", F.current_timestamp()).write.mode("overwrite").parquet(output)
-    return spark.read.parquet(output).select(*baselines.columns)
+    write_baselines(B.clean_stored_counts(read_table(spark, folder, "word_day_counts")), output)
+    return read_baselines(spark, output).select(*B.BASELINE_COLUMNS)
 
 
 def merged_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -163,7 +203,8 @@ def baseline_backfill(spark: SparkSession, folder: str, output_root: str | None
     baselines recomputed over the merged history."""
     root = output_root or scratch_folder(spark, "baseline-backfill")
     counts_path, baselines_path = f"{root}/daily_counts", f"{root}/word_baselines"
-    _write_days(merged_daily_counts(spark, folder), counts_path)
+    # A few files for each date, rather than one from every task; a large date is split.
+    _write_days(merged_daily_counts(spark, folder).hint("rebalance", "date"), counts_path)
     merged = spark.read.parquet(counts_path)
     B.rolling_baselines(merged).write.mode("overwrite").parquet(baselines_path)
     return spark.read.parquet(baselines_path).select(*B.BASELINE_COLUMNS)

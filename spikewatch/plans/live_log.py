@@ -3,7 +3,7 @@ scores against stored or rebuilt baselines, and keyword subscriptions."""
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -97,11 +97,6 @@ def closed_window_mentions(spark: SparkSession, folder: str, watermark_minutes:
     return counted.where(F.col("window_end") <= F.lit(horizon))
 
 
-def _window_span(counts: DataFrame) -> tuple[datetime | None, datetime | None]:
-    row = counts.agg(F.min("window_start").alias("lo"), F.max("window_start").alias("hi")).first()
-    return row["lo"], row["hi"]
-
-
 def default_keyword(spark: SparkSession, folder: str) -> str:
     """The first active subscription keyword in sort order."""
     row = read_table(spark, folder, "keywords").where(F.col("active")).agg(F.min("keyword").alias("k")).first()
@@ -111,34 +106,39 @@ def default_keyword(spark: SparkSession, folder: str) -> str:
 def keyword_lookup(spark: SparkSession, folder: str, keyword: str | None = None) -> DataFrame:
     """One keyword's count in every 15-minute window of the log's span, 0 where absent.
 
-    The span's windows come from ``spark.range``, so the series is built in parallel.
+    Only this keyword is counted. The span's windows come from ``spark.range``, so the series
+    is built in parallel.
     """
     if keyword is None:
         keyword = default_keyword(spark, folder)
-    # The counts feed two jobs (the span, then the series); keep one written copy.
-    counts = materialize(window_mentions(spark, folder).select("word", "window_start", "mentions"))
-    lo, hi = _window_span(counts)
-    if lo is None:
-        return counts.select(
-            "window_start", (F.col("window_start") + F.expr("INTERVAL 15 MINUTES")).alias("window_end"), "mentions"
-        ).where(F.lit(False))
-    n = int((hi - lo).total_seconds() // 900) + 1
-    grid = spark.range(n).select(
-        (F.lit(lo) + F.make_dt_interval(mins=F.col("id") * 15)).alias("window_start")
+    # One row per window feeds two jobs (the span, then the series); keep one written copy.
+    counts = materialize(
+        log_tokens(spark, folder)
+        .where(F.col("post_id").isNotNull() & F.col("event_time").isNotNull())
+        .groupBy(F.unix_seconds(F.window("event_time", "15 minutes")["start"]).alias("second"))
+        .agg(F.count_if(F.col("word") == F.lit(keyword)).alias("mentions"))
     )
-    found = counts.where(F.col("word") == F.lit(keyword)).select("window_start", "mentions")
-    return grid.join(found, "window_start", "left").select(
-        "window_start",
-        (F.col("window_start") + F.expr("INTERVAL 15 MINUTES")).alias("window_end"),
+    first, last = counts.agg(F.min("second"), F.max("second")).first()
+    windows = 0 if first is None else (last - first) // 900 + 1
+    grid = spark.range(windows).select((F.col("id") * 900 + F.lit(first or 0)).alias("second"))
+    return grid.join(counts, "second", "left").select(
+        F.timestamp_seconds("second").alias("window_start"),
+        F.timestamp_seconds(F.col("second") + 900).alias("window_end"),
         F.coalesce(F.col("mentions"), F.lit(0)).cast("bigint").alias("mentions"),
     )
 
 
+def mentions_of(spark: SparkSession, folder: str, subscriptions: DataFrame) -> DataFrame:
+    """15-minute counts of the subscribed keywords alone."""
+    words = subscriptions.select(F.col("keyword").alias("word")).distinct()
+    return M.window_mentions(log_tokens(spark, folder).join(words, "word", "left_semi"), with_date_parts=False)
+
+
 def log_day_bounds(spark: SparkSession, folder: str) -> tuple[datetime, datetime]:
-    """Midnight of the log's first arrival day and of the day after its last one."""
+    """UTC midnight of the log's first arrival day and of the day after its last one."""
     row = log(spark, folder).agg(F.min(utc_date("kafka_ts")).alias("lo"), F.max(utc_date("kafka_ts")).alias("hi")).first()
-    lo = datetime.combine(row["lo"], datetime.min.time())
-    hi = datetime.combine(row["hi"] + timedelta(days=1), datetime.min.time())
+    lo = datetime.combine(row["lo"], datetime.min.time(), timezone.utc)
+    hi = datetime.combine(row["hi"] + timedelta(days=1), datetime.min.time(), timezone.utc)
     return lo, hi
 
 
@@ -159,8 +159,7 @@ def keyword_window_series(
         F.lit(start).cast("timestamp").alias("series_start"),
         F.lit(end).cast("timestamp").alias("series_end"),
     )
-    counts = window_mentions(spark, folder)
-    return M.keyword_series(counts, subs).select("brand", "keyword", "window_start", "mentions")
+    return M.keyword_series(mentions_of(spark, folder, subs), subs).select("brand", "keyword", "window_start", "mentions")
 
 
 def word_lifetime_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -213,7 +212,9 @@ def spike_alerts(spark: SparkSession, folder: str) -> DataFrame:
 def keyword_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Which active keywords of each brand spiked, and in which windows."""
     subs = S.active_subscriptions(read_table(spark, folder, "keywords"))
-    return S.match_subscriptions(subs, spike_alerts(spark, folder)).select(
+    base = B.pick_stored_baseline(stored_baselines(spark, folder), "latest")
+    spikes = S.alerts(S.score_windows(mentions_of(spark, folder, subs), base))
+    return S.match_subscriptions(subs, spikes).select(
         "brand", "keyword", "window_start", "mentions", "threshold"
     )
 

@@ -112,3 +112,10 @@ def test_keyword_series_zero_filled(spark, sf001):
     subs = spark.read.parquet(f"{sf001}/keywords.parquet").where("active").select("brand", "keyword").distinct().count()
     lo, hi = L.log_day_bounds(spark, sf001)
     assert series.count() == subs * int((hi - lo).total_seconds() // 900)
+
+
+def test_keyword_alerts_are_the_subscribed_part_of_all_alerts(spark, sf001):
+    subs = {(r.brand, r.keyword) for r in spark.read.parquet(f"{sf001}/keywords.parquet").where("active").collect()}
+    alerts = L.spike_alerts(spark, sf001).collect()
+    want = [(b, k, r.window_start, r.mentions, r.threshold) for b, k in subs for r in alerts if r.word == k]
+    assert sorted(map(tuple, L.keyword_alerts(spark, sf001).collect())) == sorted(want)
