@@ -24,7 +24,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove lines that an earlier document has already, exactly or within two edits."""
-    return line_dedup.drop_repeated_lines(docs, edits=2, min_chars=30)
+    return line_dedup.drop_repeated_lines(docs, edits=2)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -81,5 +81,5 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def line_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines of 30 characters or more that repeat an earlier one within 2 edits."""
-    return line_dedup.repeated_lines(read_table(spark, folder, "documents"), edits=2, min_chars=30)
+    """Lines that repeat an earlier one within 2 edits."""
+    return line_dedup.repeated_lines(read_table(spark, folder, "documents"), edits=2)
