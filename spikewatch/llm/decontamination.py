@@ -7,7 +7,9 @@ and look the words found there up among the items' own walks. Whatever matches i
 verified by its exact edit distance.
 
 Before that, a window is skipped if more of its words occur in no item of its size than the edits
-allow, which loses nothing and leaves few windows of ordinary text.
+allow, which loses nothing and leaves few windows of ordinary text. An item at the end of a text may
+have lost words, so windows run past the end. Each place there is a word that the item has too many,
+which takes an edit of its own, so it counts like a strange word.
 """
 
 from __future__ import annotations
@@ -126,18 +128,20 @@ def find_items(texts: list[str], index: ItemIndex) -> list[list[tuple[int, int,
     if not index.items or not texts:
         return found
     # All texts in one array, each followed by a gap that no window can bridge.
+    gap = allowed(max(index.tables), index.similarity) + 1
     split = [WORD.findall(t.lower()) for t in texts]
-    ends = np.cumsum([len(w) + 1 for w in split])
+    ends = np.cumsum([len(w) + gap for w in split])
     for own in split:
-        own.append("")
+        own += [""] * gap
     words = np.fromiter(map(index.words.get, chain.from_iterable(split), repeat(-1)), np.int64, ends[-1])
+    inside = np.ones(len(words), bool)
+    inside[(ends[:, None] - np.arange(1, gap + 1)).ravel()] = False
     tried = set()
     for length, tables in index.tables.items():
         most = allowed(length, index.similarity)
-        misses = (~index.members[length][words]).astype(np.int32)
-        misses[ends - 1] = length + 1
-        total = np.concatenate([[0], np.cumsum(misses)])
+        total = np.concatenate([[0], np.cumsum(~index.members[length][words])])
         likely = np.flatnonzero(total[length:] - total[:-length] <= most)
+        likely = likely[inside[likely]]
         for table in tables if len(likely) else ():
             starts, keys = walk(table, words, likely, length, known=True)
             first = np.searchsorted(table.levels[-1], keys, side="left")
@@ -151,7 +155,7 @@ def find_items(texts: list[str], index: ItemIndex) -> list[list[tuple[int, int,
                     item, own = index.items[number]
                     if length - np.isin(words[start : start + length], own).sum() > most:
                         continue
-                    edits, size = edit_distance(own, words[start : min(start + length + most, ends[text] - 1)], most)
+                    edits, size = edit_distance(own, words[start : min(start + length + most, ends[text] - gap)], most)
                     if edits <= most:
                         found[text].append((item, int(start - (ends[text - 1] if text else 0)), size, edits))
     best = []
