@@ -4,7 +4,8 @@ A window of each item's size slides over a document's words. The CGK random walk
 into a string in which few edits make few differences: at each step it writes the current word
 and moves on, or not, by a random bit of that word. Several hash tables sample a few steps each
 and look the words found there up among the items' own walks. Whatever matches in any table is
-verified by its exact edit distance.
+verified by its exact edit distance. Longer items may have more edits, so each length gets tables
+until they find nearly all of a trial set: its own items with as many random edits as are allowed.
 
 Before that, a window is skipped if more of its words occur in no item of its size than the edits
 allow, which loses nothing and leaves few windows of ordinary text. An item at the end of a text may
@@ -29,11 +30,12 @@ from pyspark.sql.types import BooleanType
 from spikewatch.llm.texts import ROWS, id_and_text, map_texts, text_of
 
 WORD = re.compile(r"[^\W_]+")
-#: Hash tables and sampled steps in each. An item with a tenth of its words edited is missed by
-#: one table in most cases, by all of them in under one of a hundred.
-TABLES, SAMPLES = 12, 4
-#: Steps for which random bits are drawn; longer walks use them again.
-WALK_BITS = 64
+#: Share of the trial items of each length that its tables must find, and how many are tried.
+RECALL, TRIALS = 0.95, 400
+#: Most sampled steps in a hash table. Where this many tables are too few, each samples fewer steps.
+SAMPLES, TABLES = 3, 40
+#: Steps for which random bits are drawn; longer walks use them again. Each table has its own order of them.
+WALK_BITS = 256
 #: Characters of items searched for at once; more items take further passes over the documents.
 BLOCK_CHARS = 8_000_000
 
@@ -42,7 +44,8 @@ class Table(NamedTuple):
     """One hash table over the items of one length."""
 
     steps: np.ndarray  # sampled steps of the walk
-    bits: np.ndarray  # for each step and word: whether the walk moves on
+    turns: np.ndarray  # for each step: the row of bits it uses
+    bits: np.ndarray  # for each row and word: whether the walk moves on
     levels: list[np.ndarray]  # sorted keys of the items' first sampled word, first two, ...
     order: np.ndarray  # items by their last key
 
@@ -79,10 +82,45 @@ def walk(table: Table, words: np.ndarray, starts: np.ndarray, length: int, known
             level += 1
         if not len(starts):
             break
-        at += table.bits[step % WALK_BITS, word]
+        at += table.bits[table.turns[step % WALK_BITS], word]
     return starts, key
 
 
+def edited_items(items: np.ndarray, edits: int, words: int, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """Trial items, a row each, and the windows at their places after ``edits`` random edits."""
+    before = items[random.integers(0, len(items), TRIALS)]
+    after = random.integers(-1, words, before.shape)
+    kinds, places, new = random.integers(0, 3, (TRIALS, edits)), random.random((TRIALS, edits)), random.integers(-1, words, (TRIALS, edits))
+    for row, item in enumerate(before.tolist()):
+        for kind, place, word in zip(kinds[row].tolist(), places[row].tolist(), new[row].tolist(), strict=True):
+            at = int(place * len(item))
+            # Replaced, inserted or deleted.
+            item[at : at + (kind != 1)] = [word] if kind < 2 else []
+        size = min(len(item), before.shape[1])
+        after[row, :size] = item[:size]
+    return before, after
+
+
+def enough_tables(items: np.ndarray, own: np.ndarray, edits: int, bits: np.ndarray, random: np.random.Generator) -> list[Table]:
+    """Tables over ``items``, a row each, that find ``RECALL`` of them after ``edits`` edits."""
+    length = items.shape[1]
+    trials = [t.ravel() for t in edited_items(items, edits, bits.shape[1] - 1, random)]
+    for samples in range(SAMPLES, 0, -1):
+        tables, missed = [], np.ones(TRIALS, bool)
+        while missed.mean() > 1 - RECALL and len(tables) < TABLES:
+            steps = np.unique(((np.arange(samples) + random.random(samples)) / samples * length).astype(int))
+            made = Table(steps, random.permutation(WALK_BITS), bits, [], own)
+            _, keys = walk(made, items.ravel(), np.arange(len(own)) * length, length, known=False)
+            tables.append(made._replace(order=own[np.argsort(keys, kind="stable")]))
+            before, after = (
+                walk(made._replace(levels=[]), t, np.arange(TRIALS) * length, length, known=False)[1] for t in trials
+            )
+            missed &= before != after
+        if missed.mean() <= 1 - RECALL:
+            break
+    return tables
+
+
 def index_items(items: list[tuple[int, str]], similarity: float, seed: int = 7) -> ItemIndex:
     numbers: dict[str, int] = {}
     coded = [
@@ -92,19 +130,13 @@ def index_items(items: list[tuple[int, str]], similarity: float, seed: int = 7)
     coded = sorted((c for c in coded if len(c[1])), key=lambda c: (len(c[1]), c[0]))
     index = ItemIndex(numbers, coded, {}, {}, similarity)
     random = np.random.default_rng(seed)
-    bits = [random.integers(0, 2, (WALK_BITS, len(numbers) + 1), dtype=np.int8) for _ in range(TABLES)]
-    shares = (np.arange(SAMPLES) + random.random((TABLES, SAMPLES))) / SAMPLES
+    bits = random.integers(0, 2, (WALK_BITS, len(numbers) + 1), dtype=np.int8)
     lengths = np.array([len(words) for _, words in coded])
     for length in np.unique(lengths).tolist():
         own = np.flatnonzero(lengths == length)
-        words = np.concatenate([coded[i][1] for i in own])
+        words = np.stack([coded[i][1] for i in own])
         index.members[length] = np.isin(np.arange(len(numbers) + 1), words)
-        index.tables[length] = []
-        for table in range(TABLES):
-            steps = np.unique((shares[table] * length).astype(int))
-            made = Table(steps, bits[table], [], own)
-            _, keys = walk(made, words, np.arange(len(own)) * length, length, known=False)
-            index.tables[length].append(made._replace(order=own[np.argsort(keys, kind="stable")]))
+        index.tables[length] = enough_tables(words, own, allowed(length, similarity), bits, random)
     return index
 
 
@@ -139,7 +171,7 @@ def find_items(texts: list[str], index: ItemIndex) -> list[list[tuple[int, int,
     tried = set()
     for length, tables in index.tables.items():
         most = allowed(length, index.similarity)
-        total = np.concatenate([[0], np.cumsum(~index.members[length][words])])
+        total = np.concatenate([[0], np.cumsum(~index.members[length][words], dtype=np.int32)])
         likely = np.flatnonzero(total[length:] - total[:-length] <= most)
         likely = likely[inside[likely]]
         for table in tables if len(likely) else ():

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from spikewatch.llm import license_scan, line_dedup, packing, queries, simhash_dedup, toxicity
+from spikewatch.llm import decontamination, license_scan, line_dedup, packing, queries, simhash_dedup, toxicity
 
 
 def edit_distance(a, b):
@@ -67,6 +67,23 @@ def test_linked_lines_connect_all_close_ones():
     assert len(found) == 2 * (len(ids) - len(set(classes(close))))
 
 
+def test_most_items_with_all_edits_allowed_are_found():
+    random.seed(4)
+    vocabulary = [f"w{i}" for i in range(500)]
+    for length in (15, 35, 59, 150):
+        items = [(i, " ".join(random.choices(vocabulary, k=length))) for i in range(40)]
+        texts = []
+        for _, item in items * 5:
+            words = item.split()
+            for _ in range(length // 5):
+                at = random.randrange(len(words))
+                words[at : at + random.randrange(2)] = random.choice([[], ["new"], random.choices(vocabulary)])
+            texts.append(" ".join(["before", *words, "after"]))
+        found = decontamination.find_items(texts, decontamination.index_items(items, 0.8))
+        hits = sum(i % 40 in [item for item, *_ in own] for i, own in enumerate(found))
+        assert hits >= 0.9 * len(texts), (length, hits)
+
+
 def test_word_by_word_ids_equal_the_tokenizer():
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
