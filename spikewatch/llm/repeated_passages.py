@@ -1,10 +1,11 @@
 """Find passages that repeat within or across documents and keep the earliest.
 
-Lines are hashed, but passages are also copied into the middle of other lines. So a line is cut
-further, wherever the hash of three words is the least within a window of words: equal passages
-are cut alike, whatever surrounds them. The digests of these units are grouped over the whole
-corpus; the occurrence with the lowest ``doc_id`` and position stays. Neighbouring repeated units
-form a passage, reported with its place in the original text.
+A text is cut wherever the hash of three words is the least within a window of words: equal
+passages are cut alike, whatever surrounds them and however their lines are wrapped. Units that hold
+a line break are also hashed in parts, cut at the breaks, so that whole lines are found among other
+lines. The digests of the units are grouped over the whole corpus; the occurrence with the lowest
+``doc_id`` and position stays. Repeated units that touch or overlap form a passage, reported with its
+place in the original text.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ WINDOW = 12
 WORD_BYTES = np.array([48 <= b <= 57 or 65 <= b <= 90 or 97 <= b <= 122 or b >= 128 for b in range(256)])
 #: Odd multipliers of the rolling hashes of letters and of words.
 LETTER_BASE, WORD_BASE = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
-NAMES = ("doc_id", "digest", "number", "start", "end", "words")
+NAMES = ("doc_id", "digest", "first_word", "last_word", "start", "end")
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -43,26 +44,30 @@ def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base:
 
 
 def cut_units(text: str) -> tuple[np.ndarray, ...]:
-    """Units of a text: digests, first and last characters, numbers of words."""
+    """Units of a text: digests, first words and those after the last, first characters and those after the last."""
     lowered = text.lower()
     octets = np.frombuffer((lowered if len(lowered) == len(text) else text).encode(), np.uint8)
     inside = np.concatenate([[False], WORD_BYTES[octets], [False]])
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     first, last = edges[::2], edges[1::2]
     if not len(first):
-        return (np.zeros(0, np.int64),) * 4
+        return (np.zeros(0, np.int64),) * 5
     words = range_hashes(octets.astype(np.uint64) + np.uint64(1), first, last, LETTER_BASE)
-    cuts = [[0, len(words)], np.searchsorted(first, np.flatnonzero(octets == 10))]
+    cuts = [[0, len(words)]]
     if len(words) > WINDOW + 2:
         triples = mixed(words[:-2] + np.uint64(3) * words[1:-1] + np.uint64(5) * words[2:])
         windows = np.lib.stride_tricks.sliding_window_view(triples, WINDOW)
         cuts.append(windows.argmin(axis=1) + np.arange(len(windows)))
     cuts = np.unique(np.concatenate(cuts))
-    starts, ends = cuts[:-1], cuts[1:]
+    with_lines = np.union1d(cuts, np.searchsorted(first, np.flatnonzero(octets == 10)))
+    # A unit without a line break inside is the same in both sets and counts once.
+    parted = np.diff(np.searchsorted(with_lines, cuts)) > 1
+    starts = np.concatenate([with_lines[:-1], cuts[:-1][parted]])
+    ends = np.concatenate([with_lines[1:], cuts[1:][parted]])
     digests = range_hashes(words, starts, ends, WORD_BASE).view(np.int64)
     # Characters before each byte: continuation bytes do not start one.
     characters = np.concatenate([[0], np.cumsum((octets & 0xC0) != 0x80)])
-    return digests, characters[first[starts]], characters[last[ends - 1]], ends - starts
+    return digests, starts, ends, characters[first[starts]], characters[last[ends - 1]]
 
 
 def repeated_passages(docs: DataFrame, min_words: int = 20) -> DataFrame:
@@ -77,12 +82,10 @@ def repeated_passages(docs: DataFrame, min_words: int = 20) -> DataFrame:
     def work(doc_ids: list, texts: list) -> dict[str, list]:
         cut = [cut_units(t) for t in texts] or [cut_units("")]
         sizes = [len(c[0]) for c in cut]
-        digests, starts, ends, words = (np.concatenate(column) for column in zip(*cut, strict=True))
-        numbers = np.concatenate([np.arange(n) for n in sizes])
         ids = np.repeat(np.array(doc_ids or [0], np.int64), sizes)
-        return dict(zip(NAMES, (ids, digests, numbers, starts, ends, words), strict=True))
+        return dict(zip(NAMES, (ids, *(np.concatenate(column) for column in zip(*cut, strict=True))), strict=True))
 
-    schema = "doc_id bigint, digest bigint, number bigint, start bigint, end bigint, words bigint"
+    schema = ", ".join(f"{name} bigint" for name in NAMES)
     units = stored(map_texts(id_and_text(docs.where("doc_id IS NOT NULL")), work, schema), "text-units")
     # Hot digests combine to one row per task before the shuffle.
     firsts = (
@@ -91,15 +94,18 @@ def repeated_passages(docs: DataFrame, min_words: int = 20) -> DataFrame:
     )
     repeats = stored(units.join(firsts, "digest"), "repeated-units")
     # Within the first document only the earliest unit stays.
-    own = repeats.where("doc_id = first_doc_id").groupBy("digest").agg(F.min("number").alias("_kept"))
-    later = repeats.join(own, "digest").where("doc_id > first_doc_id OR number > _kept").drop("_kept").distinct()
-    in_order = Window.partitionBy("doc_id").orderBy("number")
-    runs = later.withColumn("run", F.col("number") - F.row_number().over(in_order))
+    own = repeats.where("doc_id = first_doc_id").groupBy("digest").agg(F.min("first_word").alias("_kept"))
+    later = repeats.join(own, "digest").where("doc_id > first_doc_id OR first_word > _kept").drop("_kept").distinct()
+    in_order = Window.partitionBy("doc_id").orderBy("first_word", "last_word")
+    reached = F.max("last_word").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    runs = later.withColumn("_new", F.coalesce((F.col("first_word") > reached).cast("int"), F.lit(1))).withColumn(
+        "run", F.sum("_new").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    )
     return (
         runs.groupBy("doc_id", "run")
         .agg(
             F.min("start").alias("start"), F.max("end").alias("end"),
-            F.sum("words").alias("n_words"), F.min("first_doc_id").alias("first_doc_id"),
+            (F.max("last_word") - F.min("first_word")).alias("n_words"), F.min("first_doc_id").alias("first_doc_id"),
         )
         .where(F.col("n_words") >= min_words).drop("run")
     )
