@@ -45,8 +45,8 @@ def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base:
 
 def cut_units(text: str) -> tuple[np.ndarray, ...]:
     """Units of a text: digests, first words and those after the last, first characters and those after the last."""
-    lowered = text.lower()
-    octets = np.frombuffer((lowered if len(lowered) == len(text) else text).encode(), np.uint8)
+    # The dotted capital I is the only letter whose small form has more characters.
+    octets = np.frombuffer(text.replace("\u0130", "i").lower().encode(), np.uint8)
     inside = np.concatenate([[False], WORD_BYTES[octets], [False]])
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     first, last = edges[::2], edges[1::2]
