@@ -13,9 +13,11 @@ only the plan is made on the driver; counting, ranking and assignment are Spark
 from __future__ import annotations
 
 import base64
+import json
 import re
 import zlib
 from functools import lru_cache
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -32,6 +34,8 @@ from spikewatch.llm.texts import ROWS, id_and_text
 
 #: Vocabulary file inside the tokenizer folder: base64 token and rank on each line.
 VOCABULARY = "byte_bpe_50k.tiktoken"
+#: Description of the same tokenizer; its added tokens are matched in texts before anything else.
+DESCRIPTION = "byte_bpe_50k.json"
 #: How the byte-level vocabulary splits a text before merging.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Id that ends every document.
@@ -50,8 +54,11 @@ PIECES = (
 class WordIds(dict):
     """Token ids of a space-led word as little-endian 32-bit integers, found on first use."""
 
-    def __init__(self, encoding: tiktoken.Encoding):
-        self.encoding = encoding
+    def __init__(self, encoding: tiktoken.Encoding, added: dict[str, int]):
+        self.encoding, self.added = encoding, {token: number.to_bytes(4, "little") for token, number in added.items()}
+        # Of tokens that begin alike the longest counts. Without any, nothing matches.
+        tokens = "|".join(map(re.escape, sorted(added, key=len, reverse=True)))
+        self.split = re.compile(f"({tokens or '(?!)'})").split
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= WORDS_KEPT:
@@ -63,28 +70,49 @@ class WordIds(dict):
         return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
+        # Every second part is an added token.
+        parts = self.split(text)
+        parts[1::2] = map(self.added.__getitem__, parts[1::2])
+        parts[::2] = map(self.plain, parts[::2])
+        return b"".join(parts)
+
+    def plain(self, text: str) -> bytes:
         # A space before a non-space always starts a new word of the split pattern, so words
-        # can be looked up one by one. Longer runs of white space need the whole text.
-        if re.search(r" \s", text):
+        # can be looked up one by one. Longer runs of white space need the whole text, and so may
+        # a space at its end.
+        if text.endswith(" ") or re.search(r" \s", text):
             return self.whole(text)
         first, *words = text.split(" ")
         return self.whole(first) + b"".join(map(self.__getitem__, words))
 
 
+def added_tokens(description: bytes) -> dict[str, int]:
+    """Added tokens of a tokenizer and their ids."""
+    tokens = json.loads(description)["added_tokens"]
+    if any(t["single_word"] or t["lstrip"] or t["rstrip"] for t in tokens):
+        raise ValueError("added tokens that depend on the text around them are not supported")
+    return {t["content"]: t["id"] for t in tokens}
+
+
 @lru_cache(maxsize=2)
-def word_ids(vocabulary: bytes) -> WordIds:
+def word_ids(vocabulary: bytes, description: bytes) -> WordIds:
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
-    return WordIds(tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}))
+    encoding = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return WordIds(encoding, added_tokens(description))
+
+
+def tokenizer_files(folder: str) -> tuple[bytes, bytes]:
+    """Vocabulary and description of the tokenizer."""
+    return Path(folder, VOCABULARY).read_bytes(), Path(folder, DESCRIPTION).read_bytes()
 
 
 def cut_documents(docs: DataFrame, tokenizer_dir: str, length: int) -> DataFrame:
     """One row per block of each document, with its rank among the partition's blocks of its class."""
-    with open(f"{tokenizer_dir}/{VOCABULARY}", "rb") as file:
-        vocabulary = docs.sparkSession.sparkContext.broadcast(file.read())
+    files = docs.sparkSession.sparkContext.broadcast(tokenizer_files(tokenizer_dir))
     fields = to_arrow_schema(StructType.fromDDL(PIECES))
 
     def cut(batches):
-        words, part = word_ids(vocabulary.value), TaskContext.get().partitionId()
+        words, part = word_ids(*files.value), TaskContext.get().partitionId()
         seen = [0] * (length // CLASS_TOKENS + 2)
         for batch in batches:
             for first in range(0, batch.num_rows, ROWS):

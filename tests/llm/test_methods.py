@@ -87,9 +87,10 @@ def test_most_items_with_all_edits_allowed_are_found():
 def test_word_by_word_ids_equal_the_tokenizer():
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
-    with open(f"{folder}/{packing.VOCABULARY}", "rb") as file:
-        words = packing.word_ids(file.read())
-    for text in ("", " ", "a", "it's  two", "x \n y", "\n\n z", "Größe, 12 €!\tend ", "a  b", " lead\n"):
+    words = packing.word_ids(*packing.tokenizer_files(folder))
+    end = "<|endoftext|>"
+    plain = ("", " ", "a", "it's  two", "x \n y", "\n\n z", "Größe, 12 €!\tend ", "a  b", " lead\n")
+    for text in (*plain, "x\n ", end, f"one{end}two", f"a\n {end} b {end}{end}\n", "<|endoftext|", f"<{end}>"):
         ids = np.frombuffer(words.encode(text), "<u4").tolist()
         assert ids == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
 
