@@ -18,6 +18,7 @@ from spikewatch.llm import (
     site_quality,
     toxicity,
     url_reputation,
+    vector_clusters,
 )
 from spikewatch.sources.tables import read_table
 
@@ -83,3 +84,9 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def line_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Lines that repeat an earlier one within 2 edits."""
     return line_dedup.repeated_lines(read_table(spark, folder, "documents"), edits=2)
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest of 40 centroids of every vector with 64 sound components, after 5 rounds."""
+    members, centroids = vector_clusters.cluster_vectors(read_table(spark, folder, "embeddings"), clusters=40, rounds=5)
+    return vector_clusters.describe_clusters(members, centroids)
