@@ -13,6 +13,7 @@ from spikewatch.llm import (
     line_dedup,
     packing,
     quality_rules,
+    repeated_bytes,
     repeated_passages,
     simhash_dedup,
     site_quality,
@@ -90,3 +91,15 @@ def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """The nearest of 40 centroids of every vector with 64 sound components, after 5 rounds."""
     members, centroids = vector_clusters.cluster_vectors(read_table(spark, folder, "embeddings"), clusters=40, rounds=5)
     return vector_clusters.describe_clusters(members, centroids)
+
+
+def repeated_byte_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document keeps without the 200-byte strings that occur more than once."""
+    left = repeated_bytes.remove_repeated_strings(read_table(spark, folder, "documents"), length=200)
+    return left.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
