@@ -142,6 +142,21 @@ def latest_before(baselines: DataFrame, before: date | str | Column) -> DataFram
     return pick_one_per_key(rows, ["word"], [F.col("date").desc()]).select(*BASELINE_COLUMNS)
 
 
+def previous_baselines(baselines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """For each ``word`` and ``date`` of ``wanted``, the word's latest baseline dated strictly before.
+
+    Returns ``word``, ``date``, ``baseline_date``, ``avg_mentions`` and ``std_mentions``, null where there is
+    none. Both tables are laid on one time line per word, which has at most two rows a day.
+    """
+    own = F.struct(F.col("date").alias("baseline_date"), "avg_mentions", "std_mentions").alias("baseline")
+    dated = baselines.select("word", "date", own)
+    asked = wanted.select("word", "date").distinct()
+    line = dated.withColumn("asked", F.lit(False)).unionByName(asked.withColumn("asked", F.lit(True)), allowMissingColumns=True)
+    earlier = Window.partitionBy("word").orderBy(F.unix_date("date")).rangeBetween(Window.unboundedPreceding, -1)
+    found = line.withColumn("baseline", F.max("baseline").over(earlier)).where("asked")
+    return found.select("word", "date", "baseline.*")
+
+
 def latest_per_word(baselines: DataFrame) -> DataFrame:
     """Per word, the baseline row with the greatest date."""
     return pick_one_per_key(baselines, ["word"], [F.col("date").desc()]).select(*BASELINE_COLUMNS)

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spikewatch.functions.timekeys import utc_date
+from spikewatch.operators.baselines import previous_baselines
+
 SCORE_COLUMNS = ["avg_mentions", "std_mentions", "is_outlier"]
 
 
@@ -30,8 +33,9 @@ def score_windows(
     keys: tuple[str, ...] = ("word",),
     multiplier: float = 2.5,
     min_avg: float = 1.0,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Left-join one baseline row per key to every window and add the flag.
+    """Left-join one baseline row per key to every window, with its ``keep`` columns, and add the flag.
 
     Windows of words without a baseline keep average and deviation 0 and never flag.
     ``baselines`` must hold at most one row per key. The join is left to Spark: adaptive
@@ -39,7 +43,7 @@ def score_windows(
     broadcast threshold and shuffles both sides on the word otherwise, since a vocabulary
     has no fixed bound.
     """
-    base = baselines.select(*keys, "avg_mentions", "std_mentions")
+    base = baselines.select(*keys, *keep, "avg_mentions", "std_mentions")
     joined = window_counts.join(base, list(keys), "left")
     avg = F.coalesce(F.col("avg_mentions"), F.lit(0.0))
     std = F.coalesce(F.col("std_mentions"), F.lit(0.0))
@@ -48,6 +52,16 @@ def score_windows(
     )
 
 
+def score_by_earlier_days(window_counts: DataFrame, baselines: DataFrame) -> DataFrame:
+    """Score every window against its word's latest baseline from before the window's day.
+
+    ``baselines`` has a row for each word and day. ``baseline_date`` tells which one was used; null for none.
+    """
+    counts = window_counts.withColumn("date", utc_date("window_start"))
+    before = previous_baselines(baselines, counts)
+    return score_windows(counts, before, keys=("word", "date"), keep=("baseline_date",)).drop("date")
+
+
 def alerts(scored: DataFrame, multiplier: float = 2.5) -> DataFrame:
     """Only flagged windows, with the threshold each one crossed."""
     return scored.where(F.col("is_outlier") == 1).withColumn(

@@ -11,8 +11,6 @@ keeps, the baseline job reads the daily mentions, and the detector reads the new
 
 from __future__ import annotations
 
-import re
-import time
 from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,12 +25,15 @@ from spikewatch.operators import mentions as M
 from spikewatch.operators import posts as P
 from spikewatch.plans import archive as A
 from spikewatch.session import scratch_folder
+from spikewatch.sources.published import Publication
 from spikewatch.sources.relational import ParquetStore
 from spikewatch.sources.tables import read_table
 
 LEDGER_SCHEMA = T.StructType(
     [T.StructField("date", T.DateType()), T.StructField("finished_at", T.TimestampType())]
 )
+BASELINES = "word_baselines"
+BASELINE_SCHEMA = "date date, word string, avg_mentions double, std_mentions double, computed_at timestamp"
 
 
 def _as_date(d: date | str) -> date:
@@ -160,19 +161,16 @@ def daily_backfill(
 def write_baselines(daily: DataFrame, output: str) -> None:
     """Compute rolling baselines from ``date, word, mentions`` and make them the current ones.
 
-    Each run writes a folder of its own, which readers see once it is complete, so a running
-    detector never meets a missing or half-written table.
+    Readers see them once they are complete, so a running detector never meets a half-written table.
     """
-    run = time.time_ns() // 1000
     rows = B.rolling_baselines(daily).withColumn("computed_at", F.current_timestamp())
-    rows.write.parquet(f"{output}/run={run}")
+    Publication(output).publish(daily.sparkSession, lambda slot: rows.write.mode("overwrite").parquet(f"{slot}/{BASELINES}"))
 
 
 def read_baselines(spark: SparkSession, path: str) -> DataFrame:
-    """The baselines of the newest finished run: ``date, word, avg_mentions, std_mentions, computed_at``."""
-    table = spark.read.parquet(path)
-    newest = max(int(re.search(r"/run=(\d+)/", file)[1]) for file in table.inputFiles())
-    return table.where(F.col("run") == newest).drop("run")
+    """The current baselines: ``date, word, avg_mentions, std_mentions, computed_at``; none before the first run."""
+    table = Publication(path).read(spark, BASELINES)
+    return spark.createDataFrame([], BASELINE_SCHEMA) if table is None else table
 
 
 def read_daily_mentions(spark: SparkSession, root: str) -> DataFrame:

@@ -10,10 +10,17 @@ from spikewatch.sources.ndjson import dump_posts
 from spikewatch.sources.tables import read_table
 
 
+def sent_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Dump lines with the time at which the producer sent each (``sent_at``); null where it is unknown."""
+    sends = read_table(spark, folder, "dump_sends").select("file_name", "line_no", "sent_at")
+    return read_table(spark, folder, "dump_lines").join(sends, ["file_name", "line_no"], "left")
+
+
 def dump_post_flatten(spark: SparkSession, folder: str) -> DataFrame:
-    """Flat posts from every readable dump line, stamped with each post's creation time,
+    """Flat posts from every readable dump line, stamped with the time they were sent,
     identified by file and line number."""
-    posts = dump_posts(read_table(spark, folder, "dump_lines"), keep=["file_name", "line_no"])
+    sent = F.unix_micros("sent_at") / 1_000_000
+    posts = dump_posts(sent_lines(spark, folder), keep=["file_name", "line_no"], stamp=sent)
     return P.flatten_posts(posts.where(F.col("accepted")), keep=["file_name", "line_no"])
 
 

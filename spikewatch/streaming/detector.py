@@ -121,7 +121,7 @@ def score_batch(
 ) -> DataFrame:
     """Score one micro-batch of window counts against the baselines of its words.
 
-    ``baselines`` holds candidate rows keyed by ``word``; ``pick`` reduces them to one row
+    ``baselines`` holds candidate rows keyed by ``word``, with their ``date``; ``pick`` reduces them to one row
     per word (omit it when they already are). The candidates are cut down to the
     micro-batch's words before the pick, which then ranks only those rows.
     """
@@ -129,9 +129,11 @@ def score_batch(
     baselines = baselines.join(words, "word", "left_semi")
     if pick is not None:
         baselines = pick(baselines)
-    return S.score_windows(counts, baselines, multiplier=settings.multiplier, min_avg=settings.min_avg).select(
-        *SCORED_COLUMNS
+    dated = baselines.withColumnRenamed("date", "baseline_date")
+    scored = S.score_windows(
+        counts, dated, multiplier=settings.multiplier, min_avg=settings.min_avg, keep=("baseline_date",)
     )
+    return scored.select(*SCORED_COLUMNS, "baseline_date")
 
 
 def start_detector(
@@ -168,9 +170,11 @@ def start_detector(
     return _trigger(writer, available_now, processing_time).start()
 
 
-def final_scores(spark: SparkSession, scored_path: str) -> DataFrame:
-    """The last scored row per (word, window_start) across all micro-batches."""
-    return last_per_key(read_batches(spark, scored_path), ["word", "window_start"]).select(*SCORED_COLUMNS)
+def final_scores(spark: SparkSession, scored_path: str, columns: list[str] = SCORED_COLUMNS) -> DataFrame:
+    """The last scored row per (word, window_start) across all micro-batches.
+
+    ``columns`` may include ``baseline_date``, the date of the baseline that the window was scored with."""
+    return last_per_key(read_batches(spark, scored_path), ["word", "window_start"]).select(*columns)
 
 
 def final_alerts(spark: SparkSession, alerts_path: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import json
 import math
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -26,6 +26,7 @@ def _line_post(line):
 def test_dump_lines_split_into_posts_and_rejects(spark, request, which):
     folder = request.getfixturevalue(which)
     lines = brute.table(folder, "dump_lines")
+    sends = {(r["file_name"], r["line_no"]): r["sent_at"] for r in brute.table(folder, "dump_sends")}
     want = {(r["file_name"], r["line_no"]): _line_post(r["line"]) for r in lines}
     flat = {(r.file_name, r.line_no): r for r in DP.dump_post_flatten(spark, folder).collect()}
     rejects = {(r.file_name, r.line_no) for r in DP.dump_line_rejects(spark, folder).collect()}
@@ -36,9 +37,8 @@ def test_dump_lines_split_into_posts_and_rejects(spark, request, which):
         item = post.get("itemInfos") or {}
         assert row.post_id == item.get("id")
         assert row.text == item.get("text")
-        created = item.get("createTime")
-        if created is not None:
-            assert row.time_stamp == pytest.approx(float(created))
+        sent = sends.get(key)
+        assert row.time_stamp == (None if sent is None else pytest.approx(sent.replace(tzinfo=timezone.utc).timestamp(), abs=1e-6))
 
 
 def test_post_log_parse_keeps_ids(spark, sf001):

@@ -5,9 +5,11 @@ import tempfile
 from pyspark.sql import functions as F
 
 from spikewatch import cli
+from spikewatch.functions.timekeys import epoch_date
 from spikewatch.operators.engagement import leaderboard
 from spikewatch.plans import archive as A
 from spikewatch.plans import streams as ST
+from spikewatch.plans.daily import read_baselines
 from spikewatch.sources.archive import read_archive_day
 from spikewatch.sources.log import stream_log_table
 from spikewatch.streaming.topics import start_console
@@ -38,7 +40,12 @@ def test_leaderboard_order(spark, sf001):
     assert totals == sorted(totals, reverse=True)
 
 
-def test_cli_baselines(spark, sf001):
-    out = tempfile.mkdtemp(prefix="cli-") + "/b"
-    cli.main(["baselines", "--tables", sf001, "--out", out])
-    assert spark.read.parquet(out).count() > 0
+def test_cli_daily_then_baselines(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="cli-")
+    posts = A.archive(spark, sf0001).withColumn("date", epoch_date("value.time_stamp"))
+    posts.write.partitionBy("date").parquet(f"{root}/archive")
+    day = posts.agg(F.max("date")).first()[0]
+    cli.main(["daily", "--archive", f"{root}/archive", "--day", str(day), "--out", f"{root}/daily"])
+    cli.main(["baselines", "--daily", f"{root}/daily", "--out", f"{root}/baselines"])
+    words = A.daily_mentions(spark, sf0001).where(F.col("date") == day).count()
+    assert read_baselines(spark, f"{root}/baselines").count() == words > 0
