@@ -1,14 +1,14 @@
 """Global competition ranking without funnelling the table through one task.
 
-``rank() OVER (ORDER BY x DESC)`` with no partition moves every row into a single task.
-Here the rank of a value is 1 plus the number of rows with a strictly greater value,
-computed in three distributed steps:
-
-1. count rows per distinct value (partial aggregation, so a hot value is one row);
-2. cut the distinct values into value ranges at approximate quantiles, count rows per
-   range, and turn those few totals into offsets on the driver (one number per range);
-3. rank inside each range with a window partitioned by range, add the range's offset,
-   and join the ranks back to the rows by value.
+``rank() OVER (ORDER BY x DESC)`` with no partition moves every row into a single task. Here the rows
+are dealt out by value range instead, and ranked within each range:
+
+1. the table is computed once and written in ranges, greatest values first; rows with one value may
+   fill several ranges, so a value that most rows share burdens no task;
+2. each range reports how many rows it has, its greatest and least value, and how often the latter
+   occurs: a few numbers, which add up to the rows that lie above the range;
+3. a row's rank is its rank within the range plus that offset. Only the greatest value of a range
+   can occur in earlier ones too; those rows are not above it.
 """
 
 from __future__ import annotations
@@ -19,28 +19,30 @@ from pyspark.sql import functions as F
 from spikewatch.session import materialize
 
 
-def global_rank(df: DataFrame, value: str, ranges: int = 64, rank_col: str = "rank") -> DataFrame:
+def _offsets(ranges: list) -> list[tuple[int, int, int]]:
+    """For each range: its number, the rows before it, and the rows above its greatest value."""
+    found, before, last, ties = [], 0, None, 0
+    for r in ranges:
+        ties = ties if r["top"] == last else 0
+        found.append((r["_range"], before, before - ties))
+        before += r["rows"]
+        ties = r["ties"] + (ties if r["top"] == r["low"] else 0)
+        last = r["low"]
+    return found
+
+
+def global_rank(df: DataFrame, value: str, rank_col: str = "rank") -> DataFrame:
     """Add ``rank_col``: 1 + rows with a strictly greater non-null ``value``; null for null."""
-    # Distinct values with their row counts feed three jobs below; keep one written copy.
-    counts = materialize(df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_n")))
-    cuts = sorted(set(counts.approxQuantile(value, [i / ranges for i in range(1, ranges)], 0.001)))
-    # Range index grows with the value: values above every cut are in the last range.
-    bucket = F.lit(0)
-    for i, cut in enumerate(cuts):
-        bucket = bucket + F.when(F.col(value) > F.lit(cut), 1).otherwise(0)
-    bucketed = counts.withColumn("_range", bucket)
-    totals = {r["_range"]: r["_rows"] for r in bucketed.groupBy("_range").agg(F.sum("_n").alias("_rows")).collect()}
-    # Offset of a range: rows in all ranges holding greater values.
-    offsets, above = {}, 0
-    for r in sorted(totals, reverse=True):
-        offsets[r] = above
-        above += totals[r]
-    offset_col = F.lit(0)
-    for r, off in offsets.items():
-        offset_col = F.when(F.col("_range") == r, F.lit(off)).otherwise(offset_col)
-    w = Window.partitionBy("_range").orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, -1)
-    ranks = bucketed.select(
-        value,
-        (offset_col + F.coalesce(F.sum("_n").over(w), F.lit(0)) + 1).cast("int").alias(rank_col),
+    own = F.col(value)
+    dealt = df.repartitionByRange(own.desc_nulls_last(), F.xxhash64(*df.columns))
+    rows = materialize(dealt.withColumn("_range", F.spark_partition_id()))
+    per_value = rows.where(own.isNotNull()).groupBy("_range", value).agg(F.count(F.lit(1)).alias("n"))
+    ranges = per_value.groupBy("_range").agg(
+        F.sum("n").alias("rows"), F.max(value).alias("top"), F.min(value).alias("low"), F.min_by("n", value).alias("ties")
     )
-    return df.join(ranks, value, "left")
+    # One row for each range.
+    offsets = df.sparkSession.createDataFrame(_offsets(ranges.orderBy("_range").collect()), "_range int, _before bigint, _above bigint")
+    within = F.rank().over(Window.partitionBy("_range").orderBy(own.desc_nulls_last()))
+    ranked = rows.withColumn("_rank", within).join(F.broadcast(offsets), "_range", "left")
+    place = F.col("_rank") + F.when(F.col("_rank") == 1, F.col("_above")).otherwise(F.col("_before"))
+    return ranked.withColumn(rank_col, F.when(own.isNotNull(), place).cast("int")).drop("_range", "_rank", "_before", "_above")

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from datetime import date, datetime, timedelta, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,7 +25,7 @@ from spikewatch.operators import engagement as E
 from spikewatch.operators import mentions as M
 from spikewatch.operators import posts as P
 from spikewatch.plans import archive as A
-from spikewatch.session import scratch_folder
+from spikewatch.session import materialize, scratch_folder
 from spikewatch.sources.published import Publication
 from spikewatch.sources.relational import ParquetStore
 from spikewatch.sources.tables import read_table
@@ -208,20 +209,51 @@ def baseline_backfill(spark: SparkSession, folder: str, output_root: str | None
     return spark.read.parquet(baselines_path).select(*B.BASELINE_COLUMNS)
 
 
-def sync_daily_counts(spark: SparkSession, store, new_counts: DataFrame, run_id: str) -> None:
+SYNC_SCHEMA = "date date, load_id string, finished boolean"
+
+
+def _synced_dates(spark: SparkSession, ledger: str) -> dict[date, tuple[str, bool]]:
+    """The load that took up each date, and whether it finished it."""
+    try:
+        rows = spark.read.schema(SYNC_SCHEMA).parquet(ledger)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return {}
+    latest = rows.groupBy("date").agg(F.max_by("load_id", "finished").alias("load_id"), F.max("finished").alias("finished"))
+    return {r["date"]: (r["load_id"], r["finished"]) for r in latest.collect()}  # one row for each date
+
+
+def sync_daily_counts(spark: SparkSession, store, new_counts: DataFrame, run_id: str, ledger: str) -> None:
     """Append ``new_counts`` (``date, word, mentions``) for the dates the store lacks.
 
-    Dates already present are left untouched, so running the same sync again adds
-    nothing. The store's dates are read as one small distinct list.
+    Dates already present are left untouched, so running the same sync again adds nothing. The
+    ``ledger`` folder notes each date before its rows are appended and again after. A date that a
+    stopped run left half appended is completed by the next one: only the rows that are missing are
+    added, under the load that began it.
     """
-    present = store.read(spark).select("date").distinct()
-    rows = new_counts.join(present, "date", "left_anti").select(
-        "date",
-        "word",
-        F.col("mentions").cast("int").alias("total_mentions"),
-        F.lit(run_id).alias("load_id"),
+    known = _synced_dates(spark, ledger)
+    begun = {day: load for day, (load, finished) in known.items() if not finished}
+    # Dates are few: one row for each day.
+    present = {r["date"] for r in store.read(spark).select("date").distinct().collect()} - set(begun)
+    wanted = {r["date"] for r in new_counts.select("date").distinct().collect()}
+    loads = [(day, begun.get(day, run_id)) for day in sorted(wanted - present)]
+    if not loads:
+        return
+
+    def note(finished: bool) -> None:
+        rows = spark.createDataFrame([(*load, finished) for load in loads], SYNC_SCHEMA)
+        rows.coalesce(1).write.mode("append").parquet(ledger)
+
+    note(False)
+    rows = new_counts.join(F.broadcast(spark.createDataFrame(loads, "date date, load_id string")), "date").select(
+        "date", "word", F.col("mentions").cast("int").alias("total_mentions"), "load_id"
     )
+    if begun:
+        stored = store.read(spark).where(F.col("date").isin(*[F.lit(d) for d in begun]))
+        rows = materialize(rows.join(stored, ["date", "word", "load_id"], "left_anti"))
     store.append(rows)
+    note(True)
 
 
 def relational_store_sync(
@@ -230,11 +262,13 @@ def relational_store_sync(
     run_id: str | None = None,
     dates: list[date | str] | None = None,
     store=None,
+    ledger: str | None = None,
 ) -> DataFrame:
     """Add daily word counts rebuilt from the archive to the relational store for the
     given dates it lacks (default: every archived date), and return the store's table.
 
-    Without a ``store``, a Parquet store is started from the stored daily counts.
+    Without a ``store``, a Parquet store is started from the stored daily counts. Pass the same
+    ``ledger`` folder in every run against one store, so that a run can complete what another began.
     """
     if store is None:
         store = ParquetStore(f"{scratch_folder(spark, 'store')}/word_day_counts")
@@ -245,7 +279,7 @@ def relational_store_sync(
     if run_id is None:
         lo, hi = archive_date_range(spark, folder)
         run_id = f"sync-{lo:%Y%m%d}-{hi:%Y%m%d}"
-    sync_daily_counts(spark, store, daily, run_id)
+    sync_daily_counts(spark, store, materialize(daily), run_id, ledger or f"{scratch_folder(spark, 'ledger')}/dates")
     return store.read(spark).select("date", "word", "total_mentions", "load_id")
 
 

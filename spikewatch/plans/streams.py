@@ -14,7 +14,7 @@ from spikewatch.sources.log import stream_log_table
 from spikewatch.sources.tables import read_table
 from spikewatch.operators import messages as G
 from spikewatch.streaming import detector as D
-from spikewatch.streaming.all_stream import read_final_counts, read_joined, start_counter, start_joiner
+from spikewatch.streaming.all_stream import read_final_counts, read_joined, start_counter, start_joiner, start_statistician
 from spikewatch.streaming.topics import FolderTopic, start_publisher
 
 
@@ -98,8 +98,10 @@ def all_stream_detector(spark: SparkSession, folder: str) -> DataFrame:
     counts_topic = FolderTopic(f"{run}/word_counts", "word_counts")
     stats_topic = FolderTopic(f"{run}/word_stats", "word_stats")
     start_counter(
-        stream_log_table(spark, folder, "post_log"), counts_topic, stats_topic, f"{run}/checkpoints/counter",
-        available_now=True,
+        stream_log_table(spark, folder, "post_log"), counts_topic, f"{run}/checkpoints/counter", available_now=True
+    ).awaitTermination()
+    start_statistician(
+        spark, counts_topic, stats_topic, f"{run}/checkpoints/statistician", available_now=True
     ).awaitTermination()
     start_joiner(
         spark, counts_topic, stats_topic, f"{run}/joined", f"{run}/checkpoints/joiner", available_now=True

@@ -2,9 +2,11 @@
 
 from pyspark.sql import functions as F
 
+from spikewatch.operators import baselines as B
 from spikewatch.operators import spikes as S
 from spikewatch.plans import live_log as L
 from spikewatch.plans import streams as ST
+from spikewatch.streaming.sinks import last_per_key
 from tests import brute
 
 
@@ -67,3 +69,31 @@ def test_detector_accepts_empty_baselines(spark, sf0001):
     scored = D.final_scores(spark, f"{run}/scored")
     assert scored.count() == L.window_mentions(spark, sf0001).count()
     assert scored.where("avg_mentions != 0 OR std_mentions != 0 OR is_outlier != 0").count() == 0
+
+
+def test_word_statistics_survive_restarts_and_corrections(spark, sf0001):
+    import tempfile
+
+    from spikewatch.operators import messages as G
+    from spikewatch.sources.log import stream_log_copy
+    from spikewatch.streaming import all_stream as AS
+    from spikewatch.streaming.topics import FolderTopic
+
+    run = tempfile.mkdtemp(prefix="statistics-")
+    counts, stats = FolderTopic(f"{run}/counts", "counts"), FolderTopic(f"{run}/stats", "stats")
+    log = spark.read.parquet(f"{sf0001}/post_log.parquet")
+    # Both parts hold posts of the same windows, so the second corrects totals of the first.
+    for part in range(2):
+        log.where(F.pmod("kafka_offset", F.lit(2)) == part).coalesce(1).write.mode("append").parquet(f"{run}/log")
+        AS.start_counter(stream_log_copy(spark, f"{run}/log", 1), counts, f"{run}/c1", available_now=True).awaitTermination()
+        AS.start_statistician(spark, counts, stats, f"{run}/c2", available_now=True, max_files=3).awaitTermination()
+    final = AS.read_final_counts(spark, counts)
+    want = {r.word: r for r in B.lifetime_stats(final).collect()}
+    decoded = G.decode_stats(stats.read(spark), topic=None).withColumnRenamed("kafka_offset", "batch_id")
+    got = {r.word: r for r in last_per_key(decoded, ["word"]).collect()}
+    assert set(got) == set(want)
+    for word, r in want.items():
+        assert got[word].latest_endtime == r.latest_endtime and abs(got[word].avg_mentions - r.avg_mentions) < 1e-9
+        assert (got[word].std_mentions is None) == (r.std_mentions is None)
+        assert r.std_mentions is None or abs(got[word].std_mentions - r.std_mentions) < 1e-9
+    assert final.where("mentions > 1").count() > 0
