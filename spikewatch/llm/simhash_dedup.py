@@ -17,13 +17,13 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spikewatch.llm.components import connected_components
 from spikewatch.llm.grouping import bounded, neighbours, shared, whole_groups
 from spikewatch.llm.storage import stored
-from spikewatch.llm.texts import LOWER, id_and_text, map_texts
+from spikewatch.llm.texts import LOWER, map_texts, text_of
+from spikewatch.operators.components import connected_components
 
 HASH_SEED = 42
 #: Shingles whose hash bits are counted at once.
@@ -51,12 +51,13 @@ def fingerprint(text: str, shingle_words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (signed 64-bit) of every row."""
+    """``doc_id``, ``text`` (a digest of it) and ``fingerprint`` (signed 64-bit) of every row."""
 
-    def work(doc_ids: list, texts: list) -> dict[str, list]:
-        return {"doc_id": doc_ids, "fingerprint": [fingerprint(t, shingle_words) for t in texts]}
+    def work(doc_ids: list, texts: list, keys: list) -> dict[str, list]:
+        return {"doc_id": doc_ids, "text": keys, "fingerprint": [fingerprint(t, shingle_words) for t in texts]}
 
-    return map_texts(id_and_text(docs), work, "doc_id bigint, fingerprint bigint")
+    texts = docs.select("doc_id", text_of(docs).alias("body")).withColumn("text", F.xxhash64("body"))
+    return map_texts(texts, work, "doc_id bigint, text bigint, fingerprint bigint")
 
 
 def segment_counts(prints: np.ndarray) -> np.ndarray:
@@ -128,6 +129,16 @@ def spanning_links(ids: np.ndarray, prints: np.ndarray, distance: int) -> list[t
     return links
 
 
+def grouped(docs: DataFrame, shingle_words: int, distance: int) -> DataFrame:
+    """``doc_id``, ``text`` digest and ``fingerprint`` of every row, and its ``group``: one fingerprint of it."""
+    prints = stored(fingerprints(docs, shingle_words), "fingerprints")
+    # Exact copies and texts of one fingerprint collapse here, so later steps see each once.
+    distinct = stored(prints.select("fingerprint").distinct(), "distinct-fingerprints")
+    links = near_links(distinct.withColumn("id", F.col("fingerprint")), distance)
+    groups = stored(connected_components(links).withColumnRenamed("node", "fingerprint"), "fingerprint-groups")
+    return prints.join(groups, "fingerprint", "left").withColumn("group", F.coalesce("component", "fingerprint")).drop("component")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int = 3) -> DataFrame:
     """The group of near-duplicates that each document belongs to.
 
@@ -136,25 +147,27 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int = 3)
     and wordless texts have fingerprint zero and are linked like any other. Every row gets a row,
     also where a ``doc_id`` repeats or is null; a group without any id has a null component.
     """
-    prints = stored(fingerprints(docs, shingle_words), "fingerprints")
-    # Exact copies and texts of one fingerprint collapse here, so later steps see each once.
-    distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("id")), "distinct-fingerprints")
-    links = near_links(distinct.where("id IS NOT NULL"), distance)
-    groups = connected_components(links)
-    members = distinct.join(groups, F.col("id") == F.col("node"), "left").select(
-        "fingerprint", F.coalesce("component", "id").alias("component_id")
-    )
-    return prints.join(members, "fingerprint").select(
+    rows = grouped(docs, shingle_words, distance)
+    first = stored(rows.groupBy("group").agg(F.min("doc_id").alias("component_id")), "first-documents")
+    return rows.join(first, "group").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
 
 def keep_one_each(docs: DataFrame, shingle_words: int = 3, distance: int = 3) -> DataFrame:
-    """``docs`` without those that have a near-duplicate of smaller ``doc_id``.
+    """One row of every group of near-duplicates: the one with the smallest ``doc_id``.
 
-    Rows without an id, and all rows of a repeated id, are judged alike and stay or go together.
+    Each row is judged by its own text, also where ids repeat; rows without an id come last. Of equal
+    rows one stays. Columns keep their names and order, whatever they are.
     """
-    later = near_duplicates(docs, shingle_words, distance).where("doc_id > component_id").select(
-        F.col("doc_id").alias("_later")
+    order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text")
+    kept = stored(
+        grouped(docs, shingle_words, distance).groupBy("group").agg(F.min(order).alias("kept")).select("kept.doc_id", "kept.text"),
+        "kept-documents",
     )
-    return docs.join(later, docs["doc_id"] == F.col("_later"), "left_anti")
+    # The row travels as one value, so that its columns cannot clash with those added here.
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.xxhash64(text_of(docs)).alias("own"))
+    same = F.col("id").eqNullSafe(kept["doc_id"]) & (F.col("own") == kept["text"])
+    copies = Window.partitionBy("id", "own").orderBy(F.lit(0))
+    chosen = rows.join(kept, same, "left_semi").withColumn("copy", F.row_number().over(copies))
+    return chosen.where("copy = 1").select("row.*")

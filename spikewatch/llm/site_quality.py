@@ -85,8 +85,9 @@ def train_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = 5_000)
         .groupBy("doc_id").agg(F.min("quality").alias("quality"))
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
     )
-    rows = docs.select("doc_id", shape_of(text_of(docs)).alias("shape")).join(F.broadcast(sample), "doc_id")
-    found = rows.select("shape", "quality").toPandas()
+    # Only the sampled texts are measured.
+    rows = docs.select("doc_id", text_of(docs).alias("text")).join(F.broadcast(sample), "doc_id")
+    found = rows.select(shape_of("text").alias("shape"), "quality").toPandas()
     good = found["quality"].to_numpy(float)
     width = len(text_shape(""))
     if len(set(good)) < 2:
@@ -159,6 +160,20 @@ def site_posteriors(scored: DataFrame) -> tuple[DataFrame, float]:
     return stored(placed.select("host", "path", "host_quality", posterior.alias("path_quality")), "site-quality"), mean
 
 
+def judged(docs: DataFrame, model: QualityModel, host: str, path: str, threshold: float) -> DataFrame:
+    """Each ``row`` of ``docs`` as one value, so that its columns cannot clash, with its ``verdict``."""
+    own = text_quality(text_of(docs), model)
+    sites, mean = site_posteriors(docs.select(F.col(host).alias("host"), F.col(path).alias("path"), own.alias("quality")))
+    rows = docs.select(F.struct("*").alias("row"), own.alias("text_quality"))
+    score = 1 / (1 + F.exp(-(
+        log_odds(F.col("text_quality")) + SITE_WEIGHT * (log_odds(F.col("path_quality")) - log_odds(F.lit(mean)))
+    )))
+    matches = F.col("row")[host].eqNullSafe(sites["host"]) & F.col("row")[path].eqNullSafe(sites["path"])
+    return rows.join(sites, matches, "left").withColumn("score", score).select(
+        "row", F.struct("text_quality", "host_quality", "path_quality", "score", (F.col("score") >= threshold).alias("kept")).alias("verdict")
+    )
+
+
 def judge_sites(docs: DataFrame, model: QualityModel, host: str, path: str, threshold: float = 0.5) -> DataFrame:
     """``docs`` with a struct ``_verdict`` of ``text_quality, host_quality, path_quality, score, kept``.
 
@@ -166,17 +181,9 @@ def judge_sites(docs: DataFrame, model: QualityModel, host: str, path: str, thre
     shape of no words at all. Every row keeps its columns and gets its own verdict, also where ids
     repeat.
     """
-    own = text_quality(text_of(docs), model)
-    sites, mean = site_posteriors(docs.select(F.col(host).alias("host"), F.col(path).alias("path"), own.alias("quality")))
-    sites = sites.select(F.struct("*").alias("_site"))
-    score = 1 / (1 + F.exp(-(
-        log_odds(F.col("_own")) + SITE_WEIGHT * (log_odds(F.col("_site.path_quality")) - log_odds(F.lit(mean)))
-    )))
-    matches = F.col(host).eqNullSafe(F.col("_site.host")) & F.col(path).eqNullSafe(F.col("_site.path"))
-    return docs.withColumn("_own", own).join(sites, matches, "left").withColumn("_score", score).select(
-        *(docs[c] for c in docs.columns),
-        F.struct(
-            F.col("_own").alias("text_quality"), "_site.host_quality", "_site.path_quality",
-            F.col("_score").alias("score"), (F.col("_score") >= threshold).alias("kept"),
-        ).alias("_verdict"),
-    )
+    return judged(docs, model, host, path, threshold).select("row.*", F.col("verdict").alias("_verdict"))
+
+
+def keep_good_documents(docs: DataFrame, model: QualityModel, host: str, path: str, threshold: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` that :func:`judge_sites` keeps, with their own columns only, whatever their names."""
+    return judged(docs, model, host, path, threshold).where("verdict.kept").select("row.*")
