@@ -18,17 +18,16 @@ from spikewatch.sources.tables import read_table
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose text, weighed with the record of their source, looks poor."""
     model = site_quality.train_quality(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
-    judged = site_quality.judge_sites(docs, model, host="source", path="lang")
-    return judged.where("_verdict.kept").drop("_verdict")
+    return site_quality.keep_good_documents(docs, model, host="source", path="lang")
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that an earlier document has already, exactly or within two edits."""
+    """Remove lines that an earlier document has already, exactly or but for a few letters."""
     return line_dedup.drop_repeated_lines(docs, edits=2)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
+    """Keep one row of each group of near-duplicates."""
     return simhash_dedup.keep_one_each(docs, shingle_words=3, distance=3)
 
 
