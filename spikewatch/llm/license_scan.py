@@ -1,7 +1,7 @@
 """Find licences in texts: notice phrases, identifier tags and the expressions behind them.
 
-One Aho-Corasick automaton per Python worker finds all phrases in one pass over the normalised
-words. Behind an identifier tag stands a licence expression, which a shunting-yard parser turns
+Aho-Corasick automata find all phrases in one pass over the normalised words, and all tags in one
+pass over the text. Behind an identifier tag stands a licence expression, which a shunting-yard parser turns
 into postfix order and evaluates.
 """
 
@@ -36,14 +36,15 @@ NOTICE_PHRASES = {
     "this is free and unencumbered software released into the public domain": "unlicense",
 }
 TAG = "spdx-license-identifier:"
-#: Label of an identifier by its first letters; others keep their own name.
+#: Label of an identifier by the name of its family, which a version or a variant may follow.
 IDENTIFIERS = {
     "mit": "mit", "apache-2": "apache-2", "cc-by-nc": "cc-by-nc", "cc-by-sa": "cc-by-sa", "cc-by-nd": "cc-by-nd",
     "gpl-3": "gpl-3", "gpl-2": "gpl-2", "lgpl": "lgpl", "agpl-3": "agpl-3", "mpl-2": "mpl-2", "bsd": "bsd",
-    "unlicense": "unlicense",
+    "unlicense": "unlicense", "isc": "isc", "zlib": "zlib", "cc0": "cc0", "cc-by": "cc-by", "epl": "epl", "eupl": "eupl",
+    "bsl": "bsl", "ofl": "ofl", "wtfpl": "wtfpl", "artistic": "artistic", "cddl": "cddl", "postgresql": "postgresql",
 }
 #: Labels whose terms ask for little more than attribution.
-PERMISSIVE = frozenset({"mit", "apache-2", "bsd", "unlicense", "isc", "zlib", "cc0-1.0"})
+PERMISSIVE = frozenset({"mit", "apache-2", "bsd", "unlicense", "isc", "zlib", "cc0", "bsl", "wtfpl", "postgresql"})
 PRECEDENCE = {"or": 1, "and": 2, "with": 3}
 #: Bytes of a UTF-8 text as words need them: A-Z lowered, other ASCII but digits and letters blank.
 WORD_BYTES = bytes(
@@ -54,9 +55,12 @@ TAG_SCORE, PHRASE_SCORE = 1.0, 0.9
 
 
 def postfix(expression: str) -> list[str] | None:
-    """The expression in postfix order (shunting-yard); None if it is malformed."""
+    """The expression in postfix order (shunting-yard); None if it is malformed.
+
+    Prose may follow it. An operator before a word that is no licence belongs to the prose.
+    """
     output, waiting, operand_next = [], [], True
-    for token in re.findall(r"[()]|[^\s()]+", expression.lower()):
+    for token in re.findall(r"[()]|[a-z0-9.+-]*[a-z0-9+]|\S", expression.lower()):
         if token in PRECEDENCE:
             if operand_next:
                 return None
@@ -66,7 +70,7 @@ def postfix(expression: str) -> list[str] | None:
             operand_next = True
         elif token == "(":
             if not operand_next:
-                return None
+                break
             waiting.append(token)
         elif token == ")":
             while waiting and waiting[-1] != "(":
@@ -74,18 +78,24 @@ def postfix(expression: str) -> list[str] | None:
             if operand_next or not waiting:
                 return None
             waiting.pop()
-        elif operand_next:
+        elif operand_next and (label_of(token) or waiting[-1:] == ["with"] and "exception" in token):
             output.append(token)
             operand_next = False
         else:
-            break  # prose after the expression
+            if operand_next and output and waiting[-1] != "(":
+                waiting.pop()
+                operand_next = False
+            break
     if operand_next or "(" in waiting:
         return None
     return output + waiting[::-1]
 
 
-def label_of(identifier: str) -> str:
-    return next((label for start, label in IDENTIFIERS.items() if identifier.startswith(start)), identifier)
+def label_of(identifier: str) -> str | None:
+    """Label of the longest family that the identifier belongs to; None if it is no known licence."""
+    parts = re.split(r"(?=[-.+])", identifier)
+    families = ("".join(parts[:n]) for n in range(len(parts), 0, -1))
+    return next((IDENTIFIERS[f] for f in families if f in IDENTIFIERS), None)
 
 
 def evaluate(expression: str) -> tuple[set[str], bool] | None:
@@ -123,6 +133,14 @@ def automaton() -> ahocorasick.Automaton:
     return found
 
 
+@lru_cache(maxsize=1)
+def tags() -> ahocorasick.Automaton:
+    found = ahocorasick.Automaton()
+    found.add_word(TAG, len(TAG))
+    found.make_automaton()
+    return found
+
+
 def scan_text(text: str) -> tuple:
     """``n_words, n_base, first_word, last_word, base_labels, labels, score, permissive``."""
     octets = text.encode()
@@ -140,15 +158,13 @@ def scan_text(text: str) -> tuple:
             counted = start
             starts.append(word)
             base.add(label)
-    lowered = text.lower() if b"dentifier:" in octets or b"DENTIFIER:" in octets else ""
-    at = lowered.find(TAG)
-    while at >= 0:
-        line = lowered[at + len(TAG) :].split("\n", 1)[0]
-        if result := evaluate(line.rstrip(" \t\r*/->#;")):
+    lowered = text.lower()
+    for end, _ in tags().iter(lowered):
+        line_end = lowered.find("\n", end)
+        if result := evaluate(lowered[end + 1 : line_end if line_end >= 0 else len(lowered)]):
             labels |= result[0]
             permissive = result[1] if permissive is None else permissive and result[1]
             score = TAG_SCORE
-        at = lowered.find(TAG, at + 1)
     return (
         len(words), len(starts), min(starts, default=None), max(starts, default=None),
         ",".join(sorted(base)), ",".join(sorted(labels)), score, permissive,

@@ -95,8 +95,9 @@ def judge_pages(pages: DataFrame, rules: tuple[UrlRule, ...] = RULES) -> DataFra
     """``page_id, host, path, rule, verdict, trust, distrust`` of every page.
 
     The longest rule that fits the url decides. Without one, a page is blocked if its host gets
-    more distrust than trust over links, else allowed. Seeds are hosts most of whose ruled pages
-    have one verdict. A null url, or one without ``://``, has an empty host and path and is
+    more distrust than trust over links, else allowed. Distrust starts at hosts that a rule blocks from
+    their root, trust at those that one allows, or of which rules allow every page. A rule that blocks
+    one path says nothing of the rest of its host. A null url, or one without ``://``, has an empty host and path and is
     allowed. Each row gets a row, also where ids repeat or are null.
     """
     placed = pages.select(
@@ -108,12 +109,17 @@ def judge_pages(pages: DataFrame, rules: tuple[UrlRule, ...] = RULES) -> DataFra
     backward = links.select(F.col("target").alias("source"), F.col("source").alias("target"), "weight")
     sums = backward.groupBy("source").agg(F.sum("weight").alias("total"))
     backward = backward.join(sums, "source").select("source", "target", (F.col("weight") / F.col("total")).alias("weight"))
-    hosts = ruled.where("host != ''").groupBy("host").agg(
-        F.count_if(F.col("ruled") == "block").alias("blocked"), F.count_if(F.col("ruled") == "allow").alias("allowed"),
-    )
-    seeds = lambda condition: hosts.where(condition).select("host", F.lit(1.0).alias("rank"))
-    trust = spread(links, seeds("allowed > blocked")).withColumnRenamed("rank", "trust")
-    distrust = spread(backward, seeds("blocked > allowed")).withColumnRenamed("rank", "distrust")
+    pages = ruled.where("host != ''").groupBy("host").agg(F.bool_and(F.coalesce(F.col("ruled") == "allow", F.lit(False))).alias("all_allowed"))
+    root = fitting_rule(F.col("host"), F.lit("/"), rules)[1]
+    hosts = stored(pages.withColumn("root", F.when(root.isNull() & F.col("all_allowed"), "allow").otherwise(root)), "page-hosts")
+
+    def seeds(verdict: str) -> DataFrame:
+        alike = hosts.where(F.col("root") == verdict).select("host")
+        # All seeds together weigh 1, so that more rules of one kind do not weigh more.
+        return alike.withColumn("rank", F.lit(1.0 / max(alike.count(), 1)))
+
+    trust = spread(links, seeds("allow")).withColumnRenamed("rank", "trust")
+    distrust = spread(backward, seeds("block")).withColumnRenamed("rank", "distrust")
     reputation = stored(trust.join(distrust, "host", "full").na.fill(0.0), "host-reputation")
     suspect = F.col("distrust") > MOST_DISTRUST * (F.col("trust") + F.col("distrust"))
     return ruled.join(reputation, "host", "left").select(

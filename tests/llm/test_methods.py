@@ -160,3 +160,17 @@ def test_toxicity_and_quality_on_labelled_rows(spark, sf001):
     assert (scored["predicted"] == scored["toxic"]).mean() > 0.93
     judged = queries.site_document_quality(spark, sf001).join(labels, "doc_id").toPandas()
     assert (judged["kept"] == (judged["quality"] == 1)).mean() > 0.95
+
+
+def test_only_known_licences_become_labels():
+    tag = "SPDX-License-Identifier: "
+    for text, labels in [
+        ("ISC, see file", "isc"), ("MIT and the rest applies", "mit"), ("Mitre-Custom", ""), ("Apache-2.0.", "apache-2"),
+        ("(MIT OR Apache-2.0) */", "apache-2,mit"), ("GPL-2.0+ with Classpath-exception-2.0\nMIT", "gpl-2"), ("the", ""), ("", ""),
+    ]:
+        assert license_scan.scan_text(tag + text)[5] == labels, text
+
+
+def test_many_tags_take_no_longer_each():
+    found = license_scan.scan_text("spdx-license-identifier: MIT\n" * 50_000)
+    assert found[5:] == ("mit", license_scan.TAG_SCORE, True)
