@@ -69,22 +69,27 @@ def posts_of_days(archive: DataFrame, days: list[date]) -> DataFrame:
     return P.flatten_posts(archive.where(in_days) if "date" in archive.columns else archive).where(in_days)
 
 
-def write_daily_outputs(spark: SparkSession, archive: DataFrame, days: list[date], root: str) -> None:
-    """Compute and write the three daily outputs for ``days`` from one scan of the archive.
+def write_posts(archive: DataFrame, days: list[date], root: str) -> None:
+    """Write the flat posts of ``days``, in one pass over the archive however many days there are."""
+    flat = posts_of_days(archive, days)
+    _replace_days(flat, flat, _outputs(root)["posts"], days)
 
-    The flat posts of those days are persisted once and feed all three writes.
-    """
+
+def write_totals(spark: SparkSession, days: list[date], root: str) -> None:
+    """Write the word mentions and challenge engagement of ``days`` from their flat posts alone."""
     paths = _outputs(root)
-    flat = posts_of_days(archive, days).persist()
-    try:
-        _replace_days(flat, flat, paths["posts"], days)
-        tokens = flat.where("post_id IS NOT NULL AND text IS NOT NULL").select(
-            "post_id", "date", F.explode(distinct_tokens(F.col("text"))).alias("word")
-        )
-        _replace_days(M.daily_mentions(tokens), tokens, paths["mentions"], days)
-        _replace_days(E.daily_engagement(flat, "challenge_name"), flat, paths["challenges"], days)
-    finally:
-        flat.unpersist()
+    flat = spark.read.parquet(paths["posts"]).where(F.col("date").isin(*[F.lit(d) for d in days]))
+    tokens = flat.where("post_id IS NOT NULL AND text IS NOT NULL").select(
+        "post_id", "date", F.explode(distinct_tokens(F.col("text"))).alias("word")
+    )
+    _replace_days(M.daily_mentions(tokens), tokens, paths["mentions"], days)
+    _replace_days(E.daily_engagement(flat, "challenge_name"), flat, paths["challenges"], days)
+
+
+def write_daily_outputs(spark: SparkSession, archive: DataFrame, days: list[date], root: str) -> None:
+    """Compute and write the three daily outputs for ``days``."""
+    write_posts(archive, days, root)
+    write_totals(spark, days, root)
 
 
 def _read_days(spark: SparkSession, path: str, first: date, last: date) -> DataFrame:
@@ -134,8 +139,8 @@ def daily_backfill(
 
     Finished days are recorded in a ledger next to the outputs. A rerun with the same
     parameters skips them and redoes any day that was left partly written, which the
-    dynamic partition overwrite replaces. Days are processed ``days_per_job`` at a time,
-    so a long range costs a few scans of the archive rather than one per day.
+    dynamic partition overwrite replaces. The archive is read once for all open days; the
+    totals then follow from the written posts, ``days_per_job`` days at a time.
     """
     if first is None or last is None:
         lo, hi = archive_date_range(spark, folder)
@@ -149,9 +154,11 @@ def daily_backfill(
     todo = [first + timedelta(days=i) for i in range((last - first).days + 1)]
     todo = [d for d in todo if d not in done]
     archive = A.archive(spark, folder)
+    if todo:
+        write_posts(archive, todo, root)
     for i in range(0, len(todo), days_per_job):
         chunk = todo[i : i + days_per_job]
-        write_daily_outputs(spark, archive, chunk, root)
+        write_totals(spark, chunk, root)
         now = datetime.now(timezone.utc).replace(tzinfo=None)
         spark.createDataFrame([(d, now) for d in chunk], LEDGER_SCHEMA).write.mode("append").parquet(paths["ledger"])
     if first > last:

@@ -30,8 +30,6 @@ from spikewatch.sources.published import Publication
 from spikewatch.streaming import detector as R
 
 SCORED = ["word", "window_start", "window_end", "mentions", "baseline_date", "avg_mentions", "std_mentions", "is_outlier"]
-#: Event days that one run of the daily job reads together.
-DAYS_AT_ONCE = 7
 
 
 def start_archive(log: DataFrame, root: str, **trigger) -> StreamingQuery:
@@ -49,8 +47,7 @@ def start_detector(log: DataFrame, root: str, **trigger) -> StreamingQuery:
 
 def close_days(spark: SparkSession, root: str, days: list[date]) -> None:
     """Run the daily job for ``days`` of the archive, then renew the baselines."""
-    for i in range(0, len(days), DAYS_AT_ONCE):
-        D.write_daily_outputs(spark, read_archive(spark, f"{root}/archive"), days[i : i + DAYS_AT_ONCE], f"{root}/daily")
+    D.write_daily_outputs(spark, read_archive(spark, f"{root}/archive"), days, f"{root}/daily")
     D.write_baselines(D.read_daily_mentions(spark, f"{root}/daily"), f"{root}/baselines")
 
 
