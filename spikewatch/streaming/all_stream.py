@@ -84,7 +84,8 @@ def update_statistics(
     spread = (windows * squares - total**2) / (windows * (windows - 1)) if windows > 1 else None
     yield pd.DataFrame({
         "word": [key[0]], "latest": [latest], "avg_mentions": [total / windows],
-        "std_mentions": [None if spread is None else math.sqrt(spread)],
+        # As a float column, so that a missing deviation does not change the type.
+        "std_mentions": pd.Series([None if spread is None else math.sqrt(spread)], dtype="float64"),
     })
 
 
