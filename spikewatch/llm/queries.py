@@ -52,7 +52,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     ``held_out`` marks the documents whose labels the model may not see.
     """
     docs = read_table(spark, folder, "documents")
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
     model = toxicity.train_toxicity(docs, read_table(spark, folder, "labels"), ~held_out)
     scored = toxicity.score_toxicity(docs, model, threshold=0.7)
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", "passages")

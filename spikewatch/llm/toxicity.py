@@ -34,8 +34,6 @@ SIGNIFICANCE = 3.3
 LEAST_ODDS = 2.5
 #: Lengths of the word beginnings that have weights of their own, written with a star.
 STEMS = (6, 5, 4)
-#: Most weighted words kept, the strongest first.
-MAX_WORDS = 20_000
 
 
 class ToxicityModel(NamedTuple):
@@ -108,7 +106,7 @@ def word_weights(counts: list[tuple[str, int, int]], toxic: int, clean: int) ->
         )
         if odds >= LEAST_ODDS and odds / math.sqrt(1 / (a + prior) + 1 / (b + prior)) >= SIGNIFICANCE:
             scored.append((odds, word))
-    return {word: odds for odds, word in sorted(scored, reverse=True)[:MAX_WORDS]}
+    return {word: odds for odds, word in sorted(scored, reverse=True)}
 
 
 def tail_decay(weights: dict[str, float], chance: dict[str, float]) -> float:
