@@ -4,7 +4,7 @@ and the outlier rule. All rows are made up for the test."""
 from datetime import date, datetime, timedelta, timezone
 
 import pytest
-from pyspark.sql import functions as F
+
 
 from spikewatch.functions.schema import POST_SCHEMA
 from spikewatch.operators import baselines as B
