@@ -5,7 +5,6 @@ from datetime import date, datetime, timedelta, timezone
 
 import pytest
 
-
 from spikewatch.functions.schema import POST_SCHEMA
 from spikewatch.operators import baselines as B
 from spikewatch.operators import engagement as E
