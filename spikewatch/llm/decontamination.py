@@ -7,17 +7,17 @@ and look the words found there up among the items' own walks. Whatever matches i
 verified by its exact edit distance. Longer items may have more edits, so each length gets tables
 until they find nearly all of a trial set: its own items with as many random edits as are allowed.
 
-Before that, a window is skipped if more of its words occur in no item of its size than the edits
-allow, which loses nothing and leaves few windows of ordinary text. An item at the end of a text may
-have lost words, so windows run past the end. Each place there is a word that the item has too many,
-which takes an edit of its own, so it counts like a strange word.
+Before that, a window is skipped if it has too many strange pairs, neighbouring words that stand
+side by side in no item of its size. An edit makes at most two of them, so this loses nothing and leaves few
+windows of ordinary text. An item at the end of a text may have lost words, so windows run past the
+end. Each place there takes an edit of its own and makes one strange pair.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
-from itertools import chain, repeat
+from collections.abc import Callable, Iterator
+from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -32,7 +32,8 @@ from spikewatch.llm.texts import ROWS, id_and_text, map_texts, text_of
 WORD = re.compile(r"[^\W_]+")
 #: Share of the trial items of each length that its tables must find, and how many are tried.
 RECALL, TRIALS = 0.95, 400
-#: Most sampled steps in a hash table. Where this many tables are too few, each samples fewer steps.
+#: Most sampled steps in a hash table. Where this many tables are too few, each samples fewer steps;
+#: with one step each there are as many tables as it takes.
 SAMPLES, TABLES = 3, 40
 #: Steps for which random bits are drawn; longer walks use them again. Each table has its own order of them.
 WALK_BITS = 256
@@ -53,7 +54,8 @@ class Table(NamedTuple):
 class ItemIndex(NamedTuple):
     words: dict[str, int]
     items: list[tuple[int, np.ndarray]]  # item id and its word numbers
-    members: dict[int, np.ndarray]  # for each item length: whether a word occurs in such items
+    pairs: np.ndarray  # sorted codes of the neighbouring words of all items
+    sizes: np.ndarray  # for each pair: one bit for each length of the items that have it
     tables: dict[int, list[Table]]  # by item length
     similarity: float
 
@@ -62,27 +64,37 @@ def allowed(length: int, similarity: float) -> int:
     return int(length * (1 - similarity) + 1e-9)
 
 
-def walk(table: Table, words: np.ndarray, starts: np.ndarray, length: int, known: bool) -> tuple[np.ndarray, np.ndarray]:
+def pair_codes(words: np.ndarray) -> np.ndarray:
+    """One number for each word and the one after it; unknown words are -1."""
+    return (words[:-1] + 1 << 32) + words[1:] + 1
+
+
+def size_bit(length: int) -> np.uint64:
+    """Lengths 64 apart share a bit, which lets more windows through but loses none."""
+    return np.uint64(1 << length % 64)
+
+
+def walk(table: Table, words: np.ndarray, starts: np.ndarray, known: bool) -> tuple[np.ndarray, np.ndarray]:
     """Keys of the walks from ``starts``: their words at the sampled steps.
 
     With ``known``, walks are given up as soon as no item has the same words so far. Returns
-    the starts left and their keys.
+    the starts left and their keys. A walk never leaves its window, which has a word for each step.
     """
-    at, key, level = np.zeros(len(starts), np.int64), np.zeros(len(starts), np.int64), 0
+    at, key, level = starts.copy(), np.zeros(len(starts), np.int64), 0
     for step in range(int(table.steps[-1]) + 1):
-        word = np.where(at < length, words[np.minimum(starts + at, len(words) - 1)], -1)
+        word = words[at]
         if step == table.steps[level]:
             key = (key * 1_000_003 + word + 2) % (1 << 40)
             if known:
                 keys = table.levels[level]
                 met = keys[np.minimum(np.searchsorted(keys, key), len(keys) - 1)] == key
                 starts, at, key, word = starts[met], at[met], key[met], word[met]
+                if not len(starts):
+                    break
             else:
                 table.levels.append(np.sort(key))
             level += 1
-        if not len(starts):
-            break
-        at += table.bits[table.turns[step % WALK_BITS], word]
+        at += table.bits[table.turns[step % WALK_BITS]][word]
     return starts, key
 
 
@@ -107,13 +119,13 @@ def enough_tables(items: np.ndarray, own: np.ndarray, edits: int, bits: np.ndarr
     trials = [t.ravel() for t in edited_items(items, edits, bits.shape[1] - 1, random)]
     for samples in range(SAMPLES, 0, -1):
         tables, missed = [], np.ones(TRIALS, bool)
-        while missed.mean() > 1 - RECALL and len(tables) < TABLES:
+        while missed.mean() > 1 - RECALL and (samples == 1 or len(tables) < TABLES):
             steps = np.unique(((np.arange(samples) + random.random(samples)) / samples * length).astype(int))
             made = Table(steps, random.permutation(WALK_BITS), bits, [], own)
-            _, keys = walk(made, items.ravel(), np.arange(len(own)) * length, length, known=False)
+            _, keys = walk(made, items.ravel(), np.arange(len(own)) * length, known=False)
             tables.append(made._replace(order=own[np.argsort(keys, kind="stable")]))
             before, after = (
-                walk(made._replace(levels=[]), t, np.arange(TRIALS) * length, length, known=False)[1] for t in trials
+                walk(made._replace(levels=[]), t, np.arange(TRIALS) * length, known=False)[1] for t in trials
             )
             missed &= before != after
         if missed.mean() <= 1 - RECALL:
@@ -122,20 +134,26 @@ def enough_tables(items: np.ndarray, own: np.ndarray, edits: int, bits: np.ndarr
 
 
 def index_items(items: list[tuple[int, str]], similarity: float, seed: int = 7) -> ItemIndex:
+    if not 0.5 <= similarity <= 1:
+        raise ValueError("similarity must lie between 0.5 and 1: more edits leave too little to look up")
     numbers: dict[str, int] = {}
     coded = [
         (item, np.array([numbers.setdefault(w, len(numbers)) for w in WORD.findall(text.lower())], np.int64))
         for item, text in items
     ]
     coded = sorted((c for c in coded if len(c[1])), key=lambda c: (len(c[1]), c[0]))
-    index = ItemIndex(numbers, coded, {}, {}, similarity)
+    codes = [pair_codes(words) for _, words in coded]
+    pairs = np.unique(np.concatenate([np.zeros(1, np.int64), *codes]))
+    sizes = np.zeros(len(pairs), np.uint64)
+    for own in codes:
+        sizes[np.searchsorted(pairs, own)] |= size_bit(len(own) + 1)
+    index = ItemIndex(numbers, coded, pairs, sizes, {}, similarity)
     random = np.random.default_rng(seed)
     bits = random.integers(0, 2, (WALK_BITS, len(numbers) + 1), dtype=np.int8)
     lengths = np.array([len(words) for _, words in coded])
     for length in np.unique(lengths).tolist():
         own = np.flatnonzero(lengths == length)
         words = np.stack([coded[i][1] for i in own])
-        index.members[length] = np.isin(np.arange(len(numbers) + 1), words)
         index.tables[length] = enough_tables(words, own, allowed(length, similarity), bits, random)
     return index
 
@@ -161,21 +179,23 @@ def find_items(texts: list[str], index: ItemIndex) -> list[list[tuple[int, int,
         return found
     # All texts in one array, each followed by a gap that no window can bridge.
     gap = allowed(max(index.tables), index.similarity) + 1
-    split = [WORD.findall(t.lower()) for t in texts]
-    ends = np.cumsum([len(w) + gap for w in split])
-    for own in split:
-        own += [""] * gap
-    words = np.fromiter(map(index.words.get, chain.from_iterable(split), repeat(-1)), np.int64, ends[-1])
+    unknown = np.full(gap, -1)
+    split = [np.fromiter(map(index.words.get, WORD.findall(t.lower()), repeat(-1)), np.int64) for t in texts]
+    ends = np.cumsum([len(own) + gap for own in split])
+    words = np.concatenate([part for own in split for part in (own, unknown)])
     inside = np.ones(len(words), bool)
     inside[(ends[:, None] - np.arange(1, gap + 1)).ravel()] = False
+    codes = pair_codes(words)
+    places = np.minimum(np.searchsorted(index.pairs, codes), len(index.pairs) - 1)
+    sizes = np.where(index.pairs[places] == codes, index.sizes[places], np.uint64(0))
     tried = set()
     for length, tables in index.tables.items():
         most = allowed(length, index.similarity)
-        total = np.concatenate([[0], np.cumsum(~index.members[length][words], dtype=np.int32)])
-        likely = np.flatnonzero(total[length:] - total[:-length] <= most)
+        total = np.concatenate([[0], np.cumsum(sizes & size_bit(length) == 0, dtype=np.int32)])
+        likely = np.flatnonzero(total[length - 1 :] - total[: max(0, len(total) - length + 1)] <= 2 * most)
         likely = likely[inside[likely]]
         for table in tables if len(likely) else ():
-            starts, keys = walk(table, words, likely, length, known=True)
+            starts, keys = walk(table, words, likely, known=True)
             first = np.searchsorted(table.levels[-1], keys, side="left")
             last = np.searchsorted(table.levels[-1], keys, side="right")
             for start, a, b in zip(starts.tolist(), first, last, strict=True):
@@ -185,8 +205,6 @@ def find_items(texts: list[str], index: ItemIndex) -> list[list[tuple[int, int,
                     tried.add((start, number))
                     text = int(np.searchsorted(ends, start, side="right"))
                     item, own = index.items[number]
-                    if length - np.isin(words[start : start + length], own).sum() > most:
-                        continue
                     edits, size = edit_distance(own, words[start : min(start + length + most, ends[text] - gap)], most)
                     if edits <= most:
                         found[text].append((item, int(start - (ends[text - 1] if text else 0)), size, edits))
@@ -200,21 +218,22 @@ def find_items(texts: list[str], index: ItemIndex) -> list[list[tuple[int, int,
     return best
 
 
-def item_blocks(items: DataFrame, similarity: float) -> list[ItemIndex]:
-    """Indexes over the benchmark, a bounded number of characters in each.
+def item_blocks(items: DataFrame, similarity: float) -> Iterator[ItemIndex]:
+    """Indexes over the benchmark, a bounded number of characters in each, made one at a time.
 
     The benchmark is a stated set of queries; the documents are scanned once for each index.
     Items without a word or an id are left out, and equal rows count once.
     """
-    indexes, block, size = [], [], 0
+    block, size = [], 0
     rows = items.select("item_id", "text").where("item_id IS NOT NULL AND text IS NOT NULL").distinct()
     for item, text in rows.orderBy("item_id", "text").toLocalIterator():
         block.append((item, text))
         size += len(text)
         if size >= BLOCK_CHARS:
-            indexes.append(index_items(block, similarity))
+            yield index_items(block, similarity)
             block, size = [], 0
-    return indexes + [index_items(block, similarity)] if block else indexes
+    if block:
+        yield index_items(block, similarity)
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, similarity: float = 0.8) -> DataFrame:

@@ -174,3 +174,33 @@ def test_only_known_licences_become_labels():
 def test_many_tags_take_no_longer_each():
     found = license_scan.scan_text("spdx-license-identifier: MIT\n" * 50_000)
     assert found[5:] == ("mit", license_scan.TAG_SCORE, True)
+
+
+def test_pair_filter_keeps_all_windows_within_the_edits():
+    # Against every item and window by plain edit distance: no other window is found, and nearly all of these.
+    random.seed(6)
+    words = [f"w{i}" for i in range(30)]
+    items = [(i, " ".join(random.choices(words, k=random.choice([5, 12, 76])))) for i in range(20)]
+    texts = ["", "w1 w2"]
+    for _, item in items * 3:
+        edited = item.split()
+        for _ in range(len(edited) // 5):
+            edited[random.randrange(len(edited))] = random.choice(words)
+        texts.append(" ".join([*random.choices(words, k=random.randrange(4)), *edited, *random.choices(words, k=3)]))
+    found = decontamination.find_items(texts, decontamination.index_items(items, 0.8))
+    hits = {(i, item) for i, own in enumerate(found) for item, *_ in own}
+    close = set()
+    for i, text in enumerate(texts):
+        own = text.split()
+        for item, wanted in items:
+            size = len(wanted := wanted.split())
+            most = size // 5
+            # Ends of the least row of an alignment that may start and end anywhere.
+            row = [0] * (len(own) + 1)
+            for a, x in enumerate(wanted, 1):
+                before, row[0] = row[0], a
+                for b, y in enumerate(own, 1):
+                    before, row[b] = row[b], min(row[b] + 1, row[b - 1] + 1, before + (x != y))
+            if min(row) <= most:
+                close.add((i, item))
+    assert hits <= close and len(hits) >= 0.9 * len(close), (len(hits), len(close))
