@@ -3,12 +3,14 @@
     python -m spikewatch.cli detect --kafka host:9092 --topic posts \\
         --baselines /data/word_baselines --archive /data/archive --out /data/scored
     python -m spikewatch.cli daily --archive /data/archive --day 2026-11-28 --out /data/daily
+    python -m spikewatch.cli compact --archive /data/archive
     python -m spikewatch.cli baselines --daily /data/daily --out /data/word_baselines
 
 ``detect`` runs the archive writer and the spike detector until either stops;
 checkpoints go below ``spark.checkpoint.dir``. ``daily`` reads one day of that archive and
 writes its flat posts, word mentions and challenge engagement. ``baselines`` rebuilds the
 baselines from those mentions, and the detector takes them up with its next micro-batch.
+``compact`` merges the small files of the archive, also while ``detect`` runs.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from spikewatch.session import build_session, shared_root
 from spikewatch.sources.archive import read_archive
 from spikewatch.sources.log import stream_kafka_topic, stream_log_copy
 from spikewatch.streaming import detector as D
+from spikewatch.streaming.compaction import compact_archive
 
 
 def _detect(spark, args) -> None:
@@ -62,6 +65,9 @@ def main(argv: list[str] | None = None) -> None:
     y.add_argument("--archive", required=True)
     y.add_argument("--day", required=True, type=date.fromisoformat)
     y.add_argument("--out", required=True)
+    c = sub.add_parser("compact")
+    c.add_argument("--archive", required=True)
+    c.add_argument("--target-mb", type=int, default=512)
     b = sub.add_parser("baselines")
     b.add_argument("--daily", required=True)
     b.add_argument("--out", required=True)
@@ -71,6 +77,8 @@ def main(argv: list[str] | None = None) -> None:
         _detect(spark, args)
     elif args.job == "daily":
         daily.write_daily_outputs(spark, read_archive(spark, args.archive), [args.day], args.out)
+    elif args.job == "compact":
+        compact_archive(spark, args.archive, args.target_mb << 20)
     else:
         daily.write_baselines(daily.read_daily_mentions(spark, args.daily), args.out)
 
