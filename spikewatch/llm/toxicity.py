@@ -28,10 +28,11 @@ WORD = re.compile(r"[^\W\d_]+")
 DRIFT = 0.25
 #: Weight of the prior relative to the counts.
 PRIOR = 0.1
-#: Least standardised log-odds of a word that counts as a sign of toxicity.
-SIGNIFICANCE = 3.3
+#: Least standardised log-odds of a word that counts as a sign of toxicity. This and the next value gave
+#: the least log loss in threefold cross-validation on training documents.
+SIGNIFICANCE = 2.3
 #: Least log-odds; weaker signs are common in clean text.
-LEAST_ODDS = 2.5
+LEAST_ODDS = 2.75
 #: Lengths of the word beginnings that have weights of their own, written with a star.
 STEMS = (6, 5, 4)
 
