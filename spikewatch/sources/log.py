@@ -97,14 +97,10 @@ def stream_log_copy(
 
 
 def stream_log_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table ``<folder>/<name>.parquet`` as a stream: the whole log in one slice,
-    and any later files of the same name pattern as new slices."""
-    return (
-        spark.readStream.schema(LOG_SCHEMA)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .parquet(folder)
-        .select(*LOG_COLUMNS)
-    )
+    """The table ``<folder>/<name>.parquet``, one file or a folder of files, as a stream: the whole
+    log in one slice, and files that are added to the folder later as new slices."""
+    # As a pattern, since Spark's file stream takes a plain path for a folder only.
+    return spark.readStream.schema(LOG_SCHEMA).parquet(f"{folder.rstrip('/')}/{name}.parque[t]").select(*LOG_COLUMNS)
 
 
 def write_kafka(df: DataFrame, bootstrap_servers: str, topic: str) -> None:
