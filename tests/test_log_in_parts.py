@@ -36,3 +36,8 @@ def tables(spark, tmp_path_factory):
 def test_topics_carry_every_window(spark, tables):
     joined = ST.all_stream_detector(spark, tables).collect()
     assert {(r.word, r.mentions) for r in joined} == {("new", 1), ("shoes", 2), ("hats", 1)}
+
+
+def test_keyword_alerts_find_their_windows(spark, tables):
+    alerts = ST.keyword_alert_stream(spark, tables).collect()
+    assert [(r.brand, r.keyword, r.mentions, r.is_outlier) for r in alerts] == [("acme", "shoes", 2, 1)]
