@@ -41,3 +41,7 @@ def test_topics_carry_every_window(spark, tables):
 def test_keyword_alerts_find_their_windows(spark, tables):
     alerts = ST.keyword_alert_stream(spark, tables).collect()
     assert [(r.brand, r.keyword, r.mentions, r.is_outlier) for r in alerts] == [("acme", "shoes", 2, 1)]
+
+
+def test_archive_takes_every_post(spark, tables):
+    assert {r.value.itemInfos.id for r in ST.archive_ingest_stream(spark, tables).collect()} == {"p0", "p1", "p2"}
