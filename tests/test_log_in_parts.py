@@ -45,3 +45,8 @@ def test_keyword_alerts_find_their_windows(spark, tables):
 
 def test_archive_takes_every_post(spark, tables):
     assert {r.value.itemInfos.id for r in ST.archive_ingest_stream(spark, tables).collect()} == {"p0", "p1", "p2"}
+
+
+def test_detector_scores_every_window(spark, tables):
+    scored = ST.stream_spike_detector(spark, tables).collect()
+    assert {(r.word, r.mentions, r.is_outlier) for r in scored} == {("new", 1, 0), ("shoes", 2, 1), ("hats", 1, 0)}
