@@ -50,3 +50,8 @@ def test_archive_takes_every_post(spark, tables):
 def test_detector_scores_every_window(spark, tables):
     scored = ST.stream_spike_detector(spark, tables).collect()
     assert {(r.word, r.mentions, r.is_outlier) for r in scored} == {("new", 1, 0), ("shoes", 2, 1), ("hats", 1, 0)}
+
+
+def test_published_counts_name_their_posts(spark, tables):
+    published = {r.word: r.ids for r in ST.window_counts_publish(spark, tables).collect()}
+    assert published == {"new": ["p0"], "shoes": ["p0", "p1"], "hats": ["p2"]}
