@@ -13,7 +13,6 @@ import re
 import sys
 import unicodedata
 
-import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -49,13 +48,11 @@ def normalize_caption(text: str) -> list[str]:
 def normalized_tokens(text: Column | str) -> Column:
     """Distinct case-folded, NFKC-normalised tokens split on any white space.
 
-    Spark has no Unicode normalisation or full case folding built in, so this one step is
-    an Arrow-batched pandas UDF; de-duplication happens back in the JVM.
+    Spark has no Unicode normalisation or full case folding built in, so this one step runs in
+    Python, few captions at a time; de-duplication happens back in the JVM.
     """
-
-    @F.pandas_udf(T.ArrayType(T.StringType()))
-    def _tokens(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: None if t is None else normalize_caption(t))
-
     # Non-deterministic only to keep the optimizer from evaluating it more than once.
-    return F.array_distinct(_tokens.asNondeterministic()(_col(text)))
+    tokens = F.udf(
+        lambda t: None if t is None else normalize_caption(t), T.ArrayType(T.StringType()), useArrow=False
+    ).asNondeterministic()
+    return F.array_distinct(tokens(_col(text)))

@@ -174,3 +174,11 @@ def test_decoders_null_mistyped_fields(spark):
     assert bad.window_start is None and bad.window_end is None and bad.ids is None and bad.mentions is None
     stats = decode_stats(log).collect()
     assert len(stats) == 1 and stats[0].avg_mentions is None and stats[0].std_mentions == 0.5
+
+
+def test_captions_reach_the_normaliser_few_at_a_time(spark):
+    from spikewatch.functions.text import normalized_tokens
+
+    words = spark.createDataFrame([("Sale",)], "t string").select(normalized_tokens("t"))
+    plan = words._jdf.queryExecution().executedPlan().toString()
+    assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
