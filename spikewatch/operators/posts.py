@@ -36,12 +36,11 @@ FLAT_POST_COLUMNS = [
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin a batch DataFrame over the cluster's cores when it arrives in fewer
     partitions (a log copy in one file, say), so per-row Python work runs in parallel.
-    Inputs that already have enough partitions, and streams, are left as they are."""
-    if df.isStreaming:
-        return df
+    Inputs that already have enough partitions are left as they are. A stream is always spread,
+    since any of its micro-batches may come in one file."""
     try:
         cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
+        partitions = 0 if df.isStreaming else df.rdd.getNumPartitions()
     except Exception:
         # Sessions without RDD access (Spark Connect) keep the input's partitioning.
         return df

@@ -55,3 +55,14 @@ def test_detector_scores_every_window(spark, tables):
 def test_published_counts_name_their_posts(spark, tables):
     published = {r.word: r.ids for r in ST.window_counts_publish(spark, tables).collect()}
     assert published == {"new": ["p0"], "shoes": ["p0", "p1"], "hats": ["p2"]}
+
+
+def test_a_stream_uses_all_cores_for_one_file(spark, tables):
+    from spikewatch.operators.posts import read_payloads
+    from spikewatch.sources.log import stream_log_table
+
+    parts = []
+    payloads = read_payloads(stream_log_table(spark, tables, "post_log"))
+    query = payloads.writeStream.foreachBatch(lambda batch, _: parts.append(batch.rdd.getNumPartitions()))
+    query.trigger(availableNow=True).start().awaitTermination()
+    assert parts == [spark.sparkContext.defaultParallelism]
