@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -213,8 +213,8 @@ def marked(digests: DataFrame) -> bytes:
     return bytes(found)
 
 
-def line_links(docs: DataFrame, edits: int) -> tuple[DataFrame, DataFrame]:
-    """Links between the digests of distinct lines that are close, and the lines by ``digest``."""
+def met_lines(docs: DataFrame, edits: int) -> tuple[DataFrame, DataFrame]:
+    """The ``key`` and ``digest`` of distinct lines that share a segment with another, and these lines by ``digest``."""
 
     def each_line(rows):
         seen: set[int] = set()
@@ -249,10 +249,14 @@ def line_links(docs: DataFrame, edits: int) -> tuple[DataFrame, DataFrame]:
 
     lines = map_texts(texts, each_line(named_line), "digest bigint, line string")
     named = stored(lines.join(wanted, "digest").groupBy("digest").agg(F.min("line").alias("line")), "line-texts")
-    links = bounded(met.join(named, "digest").select("key", "digest", "line"), "key", "digest").mapInArrow(
+    return met, named
+
+
+def line_links(met: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
+    """Links ``a, b`` that connect those ``lines`` which are close."""
+    return bounded(met.join(lines, "digest").select("key", "digest", "line"), "key", "digest").mapInArrow(
         lambda batches: close_lines(batches, edits), "a bigint, b bigint"
     )
-    return links, named
 
 
 def far_lines(pairs: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
@@ -271,18 +275,28 @@ def far_lines(pairs: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
 
 
 def line_classes(lines: DataFrame, docs: DataFrame, edits: int) -> DataFrame:
-    """``digest`` and ``class`` of the lines that are close to the earliest line of their class.
+    """``digest`` and ``class`` of the lines that are close to another: the class is the line that stays.
 
     Links form chains, and lines at the ends of a chain may have little in common. So each line is
-    compared with the one that would stay in its place.
+    compared with the earliest one of its chain. Those that are not close to it may still be close to
+    each other, so they are linked again without the others, until no two lines that stay are close.
     """
-    links, texts = line_links(docs, edits)
-    linked = connected_components(links).select(F.col("node").alias("digest"), "component")
-    first = stored(lines.join(linked, "digest").groupBy("component", "digest").agg(F.min("place").alias("place")), "line-places")
-    kept = first.groupBy("component").agg(F.min(F.struct("place", "digest")).getField("digest").alias("kept"))
-    pairs = stored(first.join(kept, "component").select("digest", "kept"), "line-pairs")
-    far = far_lines(pairs.where("digest != kept"), texts, edits)
-    return stored(pairs.join(far, "digest", "left_anti").select("digest", F.col("kept").alias("class")), "line-classes")
+    met, texts = met_lines(docs, edits)
+    left, places, classes = texts, None, []
+    while True:
+        linked = connected_components(line_links(met, left, edits)).select(F.col("node").alias("digest"), "component")
+        if places is None:
+            first = lines.join(linked, "digest").groupBy("component", "digest").agg(F.min("place").alias("place"))
+            places = first = stored(first, "line-places")
+        else:
+            first = places.drop("component").join(linked, "digest")
+        kept = first.groupBy("component").agg(F.min(F.struct("place", "digest")).getField("digest").alias("kept"))
+        pairs = stored(first.join(kept, "component").select("digest", "kept"), "line-pairs")
+        far = stored(far_lines(pairs.where("digest != kept"), texts, edits), "far-lines")
+        classes.append(pairs.join(far, "digest", "left_anti").select("digest", F.col("kept").alias("class")))
+        if far.isEmpty():
+            return stored(reduce(DataFrame.union, classes), "line-classes")
+        left = stored(texts.join(far, "digest", "left_semi"), "lines-left")
 
 
 def placed_repeats(docs: DataFrame, edits: int) -> DataFrame:

@@ -90,6 +90,14 @@ def test_short_lines_are_judged_too(spark):
         (2, 0, 1, 1), (2, 2, 1, 2), (2, 4, 1, 0), (3, 0, 2, 1)]
 
 
+def test_lines_far_from_the_first_of_their_chain_repeat_each_other(spark):
+    first = "abcdefghij klmnopqrst uvwxyz abcdefghij klmnopqrst"
+    second, third = first.replace("cd", "CD", 1), first.replace("cd", "CD", 1).replace("mn", "MN", 1)
+    rows = list(enumerate([first, second, third, third.replace("x", "X")], 1))
+    found = line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {(r["doc_id"], r["kept_doc_id"]) for r in found} == {(2, 1), (4, 3)}
+
+
 def test_near_copies_leave_the_first(spark):
     # Made-up copies: 1 and 2 are equal, 3 is another text, 4 and 5 have no words.
     text = " ".join(f"w{i}" for i in range(400))
