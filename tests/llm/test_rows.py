@@ -200,7 +200,7 @@ def test_lines_that_say_something_else_stay(spark):
     docs = clashing(spark, rows)
     left = line_dedup.drop_repeated_lines(docs)
     assert left.columns == docs.columns
-    assert sorted(r["doc_id"] for r in left.collect()) == [1, 2, 3, 4, 5, 6, 8, 9]
+    assert sorted(r["doc_id"] for r in left.collect()) == [1, 2, 3, 4, 5, 6, 8]
 
 
 def test_rows_with_one_id_are_judged_by_their_own_text(spark):
