@@ -39,3 +39,12 @@ def test_picks_limit_each_group_before_the_shuffle(spark, sf0001):
 def test_counts_combine_before_the_shuffle(spark, sf0001):
     plan = _plan(A.daily_mentions(spark, sf0001))
     assert plan.count("HashAggregate") >= 2
+
+
+def test_slice_shuffles_its_tokens_once(spark, sf0001):
+    from spikewatch.sources.tables import read_table
+
+    plan = _plan(A.spike_slice(read_table(spark, sf0001, "post_archive")))
+    # Both uses of the window counts start from the same exchange.
+    assert set(re.findall(r"Exchange (\w+\(\w+)", plan)) == {"hashpartitioning(word"}
+    assert "window#" not in "".join(re.findall(r"Exchange (.*)", plan))
