@@ -65,6 +65,19 @@ def test_components_of_a_path_a_star_and_nothing(spark):
     assert connected_components(edges.where("false")).count() == 0
 
 
+def test_components_of_a_small_graph_stay_in_few_partitions(spark):
+    settings = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = connected_components(spark.createDataFrame([(1, 2), (2, 3)], "a long, b long"))
+        assert found.rdd.getNumPartitions() < 10
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def log_words(folder):
     """Arrival time, window start and words of each counted message of the log."""
     out = []
