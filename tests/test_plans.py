@@ -28,7 +28,7 @@ def test_flat_posts_need_no_python(spark, sf0001):
 
 def test_log_bodies_are_read_by_python_once(spark, sf0001):
     plan = _plan(L.spike_scores(spark, sf0001))
-    assert plan.count("ArrowEvalPython") == 1
+    assert plan.count("BatchEvalPython") == 1 and "ArrowEvalPython" not in plan
 
 
 def test_picks_limit_each_group_before_the_shuffle(spark, sf0001):
