@@ -87,15 +87,14 @@ def repeated_passages(docs: DataFrame, min_words: int = 20) -> DataFrame:
 
     schema = ", ".join(f"{name} bigint" for name in NAMES)
     units = stored(map_texts(id_and_text(docs.where("doc_id IS NOT NULL")), work, schema), "text-units")
+    # Document and word as one number, since Spark would sort the whole table to find the least struct.
     # Hot digests combine to one row per task before the shuffle.
-    firsts = (
-        units.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.count(F.lit(1)).alias("n"))
-        .where("n > 1").drop("n")
+    place = F.col("doc_id").cast("decimal(19,0)") * F.lit(1 << 32) + F.col("first_word")
+    least = units.groupBy("digest").agg(F.min(place).alias("place"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    kept = least.withColumn("kept_word", F.expr(f"pmod(place, {1 << 32})")).select(
+        "digest", F.expr(f"(place - kept_word) div {1 << 32}").alias("first_doc_id"), F.col("kept_word").cast("bigint")
     )
-    repeats = stored(units.join(firsts, "digest"), "repeated-units")
-    # Within the first document only the earliest unit stays.
-    own = repeats.where("doc_id = first_doc_id").groupBy("digest").agg(F.min("first_word").alias("_kept"))
-    later = repeats.join(own, "digest").where("doc_id > first_doc_id OR first_word > _kept").drop("_kept").distinct()
+    later = units.join(kept, "digest").where("doc_id > first_doc_id OR first_word > kept_word").drop("digest", "kept_word")
     in_order = Window.partitionBy("doc_id").orderBy("first_word", "last_word")
     reached = F.max("last_word").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     runs = later.withColumn("_new", F.coalesce((F.col("first_word") > reached).cast("int"), F.lit(1))).withColumn(

@@ -150,6 +150,18 @@ def test_repeated_passage_with_other_line_breaks(spark):
         (11, 7, 0, len(rows[1][1]), 200)]
 
 
+def test_units_of_passages_are_stored_and_joined_once(spark, monkeypatch):
+    names = []
+    monkeypatch.setattr(repeated_passages, "stored", lambda df, name: names.append(name) or df)
+    passage = " ".join(f"shared{i}" for i in range(60))
+    least, most = -(2**63), 2**63 - 1
+    docs = spark.createDataFrame([(most, passage), (least, f"{passage} own {passage}")], "doc_id bigint, text string")
+    found = repeated_passages.repeated_passages(docs)
+    assert sorted((r["doc_id"], r["first_doc_id"], r["start"] > 0) for r in found.collect()) == [
+        (least, least, True), (most, least, False)]
+    assert names == ["text-units"]
+
+
 def test_repeated_passage_beside_a_dotted_capital_i(spark):
     passage = " ".join(f"Shared{i}" for i in range(60))
     rows = [(1, passage.lower()), (2, f"\u0130stanbul {passage}")]
