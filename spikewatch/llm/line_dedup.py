@@ -33,6 +33,8 @@ LINES_KEPT = 50_000
 MARKS = 1 << 24
 #: Characters of line pairs verified at once.
 CHUNK_CHARS = 4_000_000
+#: Line pairs collected before they are verified: a few long ones take as long as many.
+PAIRS = 2000
 #: Characters that a line needs for each edit by which it may differ.
 EDIT_CHARS = 15
 #: Something other than white space, as Python's ``str.strip`` sees it.
@@ -163,6 +165,19 @@ def letters_of(lines: list[str]) -> list[np.ndarray]:
     return [np.frombuffer(t.encode("utf-32-le"), np.int32).astype(np.int64) for t in lines]
 
 
+def collected(pairs: Iterator[tuple[np.ndarray, np.ndarray]], least: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The same pairs, joined to arrays of at least ``least``; only the last may be shorter."""
+    held, size = [], 0
+    for pair in pairs:
+        held.append(pair)
+        size += len(pair[0])
+        if size >= least:
+            yield tuple(np.concatenate(side) for side in zip(*held, strict=True))
+            held, size = [], 0
+    if size:
+        yield tuple(np.concatenate(side) for side in zip(*held, strict=True))
+
+
 def close_lines(batches: Iterator[pa.RecordBatch], edits: int) -> Iterator[pa.RecordBatch]:
     """Links between close lines of each group, no more than connect them.
 
@@ -182,14 +197,20 @@ def close_lines(batches: Iterator[pa.RecordBatch], edits: int) -> Iterator[pa.Re
                 root[row] = row = root[root[row]]
             return row
 
+        def candidates(starts=starts, node=node, marks=marks, root=root, sizes=sizes, digits=digits):
+            for left, right in neighbours(starts, len(node) + 1):
+                likely = np.bitwise_count(marks[left] ^ marks[right]) <= 4 * edits
+                left, right = left[likely], right[likely]
+                apart = root[node[left]] != root[node[right]]
+                left, right = left[apart], right[apart]
+                allowed = edits_allowed(sizes, digits, left, right, edits) > 0
+                yield left[allowed], right[allowed]
+
         found = []
-        for left, right in neighbours(starts, len(node) + 1):
-            likely = np.bitwise_count(marks[left] ^ marks[right]) <= 4 * edits
-            left, right = left[likely], right[likely]
+        for left, right in collected(candidates(), PAIRS):
             apart = root[node[left]] != root[node[right]]
             left, right = left[apart], right[apart]
             allowed = edits_allowed(sizes, digits, left, right, edits)
-            left, right, allowed = left[allowed > 0], right[allowed > 0], allowed[allowed > 0]
             for at in range(0, len(left), step):
                 a, b = left[at : at + step], right[at : at + step]
                 close = are_close(lines, a, b, allowed[at : at + step])

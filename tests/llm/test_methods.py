@@ -67,6 +67,17 @@ def test_linked_lines_connect_all_close_ones():
     assert len(found) == 2 * (len(ids) - len(set(classes(close))))
 
 
+def test_long_lines_are_verified_many_at_once(monkeypatch):
+    sizes, verify = [], line_dedup.within_edits
+    monkeypatch.setattr(line_dedup, "within_edits", lambda x, left, *rest: sizes.append(len(left)) or verify(x, left, *rest))
+    # Made-up lines with three letters of their own each, so that no two of them are close.
+    lines = [f"{'ab' * 99}{x}{'cd' * 99}{x}{'ef' * 99}{x}" for x in "ghijklmnopqrstuvwxyz"]
+    columns = {"group": [1] * len(lines), "digest": range(len(lines)), "line": lines}
+    batch = pa.RecordBatch.from_pydict({name: pa.array(values) for name, values in columns.items()})
+    assert list(line_dedup.close_lines(iter([batch]), 2)) == []
+    assert len(sizes) == 1 and sizes[0] > len(lines)
+
+
 def test_most_items_with_all_edits_allowed_are_found():
     random.seed(4)
     vocabulary = [f"w{i}" for i in range(500)]
