@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spikewatch.functions.schema import POST_TOKENS_SCHEMA
 from spikewatch.operators import posts as P
+from spikewatch.session import shuffle_partitions
 from spikewatch.streaming.detector import DetectorSettings, window_counts_stream
 from spikewatch.streaming.sinks import read_batches, write_batch
 
@@ -35,7 +36,8 @@ def start_change_log(
         .foreachBatch(lambda batch, batch_id: write_batch(batch, path, batch_id))
         .option("checkpointLocation", checkpoint)
     )
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+    with shuffle_partitions(log_stream.sparkSession, settings.state_partitions):
+        return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def read_change_log(spark: SparkSession, path: str) -> DataFrame:

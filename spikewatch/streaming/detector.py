@@ -25,6 +25,7 @@ from spikewatch.functions.timekeys import epoch_date, utc_date
 from spikewatch.operators import mentions as M
 from spikewatch.operators import posts as P
 from spikewatch.operators import spikes as S
+from spikewatch.session import shuffle_partitions
 from spikewatch.streaming.sinks import last_per_key, read_batches, write_batch
 
 SCORED_COLUMNS = [
@@ -48,6 +49,9 @@ class DetectorSettings:
     watermark_minutes: int = 15
     multiplier: float = 2.5
     min_avg: float = 1.0
+    # Parts that the window counts are kept in; None: as many as the session's shuffles have. Every micro-batch
+    # runs a task and commits a file for each part, so frequent small ones need no more parts than cores.
+    state_partitions: int | None = None
 
 
 def _trigger(writer, available_now: bool, processing_time: str | None):
@@ -167,7 +171,8 @@ def start_detector(
         batch.unpersist()
 
     writer = counts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now, processing_time).start()
+    with shuffle_partitions(log_stream.sparkSession, settings.state_partitions):
+        return _trigger(writer, available_now, processing_time).start()
 
 
 def final_scores(spark: SparkSession, scored_path: str, columns: list[str] = SCORED_COLUMNS) -> DataFrame:

@@ -97,3 +97,24 @@ def test_word_statistics_survive_restarts_and_corrections(spark, sf0001):
         assert (got[word].std_mentions is None) == (r.std_mentions is None)
         assert r.std_mentions is None or abs(got[word].std_mentions - r.std_mentions) < 1e-9
     assert final.where("mentions > 1").count() > 0
+
+
+def test_window_state_has_as_many_parts_as_asked(spark, sf0001, tmp_path):
+    from spikewatch.sources.log import stream_log_table
+    from spikewatch.streaming import changelog as C
+    from spikewatch.streaming import detector as D
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    log, settings = stream_log_table(spark, sf0001, "post_log"), D.DetectorSettings(state_partitions=3)
+    load = ST.stored_baseline_loader(sf0001)
+    for query in (
+        D.start_detector(
+            log, load, f"{tmp_path}/scored", f"{tmp_path}/c1", settings, available_now=True,
+            pick_baseline=ST.latest_stored,
+        ),
+        C.start_change_log(log, f"{tmp_path}/changes", f"{tmp_path}/c2", settings, available_now=True),
+    ):
+        query.awaitTermination()
+        assert {p.stateOperators[0].numShufflePartitions for p in query.recentProgress} == {3}
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    _same(D.final_scores(spark, f"{tmp_path}/scored"), ST.stream_spike_detector(spark, sf0001))
